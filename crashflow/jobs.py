@@ -15,6 +15,7 @@ from crashflow.config import new_work_dir
 from crashflow.operators.checks import column_profile, dangling_keys, null_rejections
 from crashflow.operators.publish import RunStore, replace_table
 from crashflow.operators.versions import latest_version_summary, latest_versions
+from crashflow.plans import analytics as an
 from crashflow.plans import warehouse as wh
 from crashflow.plans.refresh import publish_star
 from crashflow.schemas import FACT_COLUMNS, ODS_CHECKED_COLUMNS
@@ -105,3 +106,45 @@ def array_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         array_text("weather").alias("weather_text"),
         array_text("road_conditions").alias("road_conditions_text"),
     )
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def _feed_job(fn, doc: str):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(accident_feed(spark, tables_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = doc
+    return job
+
+
+casualties_by_region = _feed_job(an.casualties_by_region, "Casualties per province and district.")
+severity_by_light = _feed_job(an.severity_by_light, "Severity by lighting condition with shares.")
+severity_by_weather = _feed_job(an.severity_by_weather, "Accidents per weather condition and severity.")
+road_condition_risk = _feed_job(an.road_condition_risk, "Risk per road-surface condition.")
+hour_weekday_profile = _feed_job(an.hour_weekday_profile, "Accidents by weekday and hour.")
+vehicle_brand_stats = _feed_job(an.vehicle_brand_stats, "Vehicles in accidents per brand.")
+vehicle_age_severity = _feed_job(an.vehicle_age_severity, "Vehicles per age band and severity.")
+severity_by_vehicle_class = _feed_job(an.severity_by_vehicle_class, "Vehicles per class and severity.")
+driver_experience_severity = _feed_job(an.driver_experience_severity, "Drivers per experience band and severity.")
+violation_frequency = _feed_job(an.violation_frequency, "People per violation and role.")
+participant_role_health = _feed_job(an.participant_role_health, "People per role and health outcome.")
+pedestrian_accidents = _feed_job(an.pedestrian_accidents, "Accidents with people outside vehicles per district.")
+nearby_object_counts = _feed_job(an.nearby_object_counts, "Accidents per nearby object kind.")
+category_trend = _feed_job(an.category_trend, "Accident types year by year.")
+top_addresses_per_region = _feed_job(an.top_addresses_per_region, "Top five addresses per district.")
+hotspot_cells = _feed_job(an.hotspot_cells, "Accidents per 0.01-degree cell.")
+region_severity_rank = _feed_job(an.region_severity_rank, "Districts ranked by fatal share.")
+rolling_region_counts = _feed_job(an.rolling_region_counts, "Monthly and trailing-year accidents per district.")
+year_over_year_region = _feed_job(an.year_over_year_region, "District accidents and deaths against the year before.")
+vehicle_count_severity = _feed_job(an.vehicle_count_severity, "Accidents by number of vehicles and severity.")
+declared_participants_check = _feed_job(an.declared_participants_check, "Declared against listed participants.")
+geometry_point_mismatch = _feed_job(an.geometry_point_mismatch, "Geometry and point more than 1 km apart.")
+
+
+def dashboard_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the dashboard table and replace it whole; returns the published rows."""
+    out = an.dashboard_aggregates(accident_feed(spark, tables_dir))
+    return replace_table(spark, new_work_dir(spark, "dashboard"), "dashboard", out)
