@@ -16,6 +16,9 @@ from crashflow.operators.checks import column_profile, dangling_keys, null_rejec
 from crashflow.operators.publish import RunStore, replace_table
 from crashflow.operators.versions import latest_version_summary, latest_versions
 from crashflow.plans import analytics as an
+from crashflow.plans import feeds as fd
+from crashflow.plans.current_table import merge_files_in_order
+from crashflow.plans import model as md
 from crashflow.plans import warehouse as wh
 from crashflow.plans.refresh import publish_star
 from crashflow.schemas import FACT_COLUMNS, ODS_CHECKED_COLUMNS
@@ -148,3 +151,84 @@ def dashboard_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the dashboard table and replace it whole; returns the published rows."""
     out = an.dashboard_aggregates(accident_feed(spark, tables_dir))
     return replace_table(spark, new_work_dir(spark, "dashboard"), "dashboard", out)
+
+
+# ---------------------------------------------------------------- model
+
+
+def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return md.complete_mart_rows(mart_with_key(spark, tables_dir))
+
+
+def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code dictionaries of the mart's text features and label."""
+    return md.code_dictionaries(_model_rows(spark, tables_dir))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """properties_id and is_test for every complete mart row."""
+    return md.train_test_split(_model_rows(spark, tables_dir)).select("properties_id", "is_test")
+
+
+def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The encoded model input of the complete mart rows."""
+    rows = _model_rows(spark, tables_dir)
+    return md.model_input(rows, md.code_dictionaries(rows))
+
+
+def train_severity_model(spark: SparkSession, tables_dir: str) -> tuple[md.SeverityModel, str]:
+    """Fit, score and save the severity model; returns it and where it was saved."""
+    rows = _model_rows(spark, tables_dir)
+    work = new_work_dir(spark, "severity_model")
+    dictionaries = replace_table(spark, f"{work}/dictionaries", "dictionaries", md.code_dictionaries(rows))
+    split = md.train_test_split(rows)
+    result = md.fit_severity_model(split, dictionaries)
+    result.per_label = replace_table(spark, f"{work}/results", "per_label", result.per_label)
+    result.accuracy = md.accuracy(result.per_label)
+    md.save_model(result, dictionaries, f"{work}/model")
+    spark.createDataFrame([(result.accuracy,)], "accuracy double").write.parquet(f"{work}/accuracy")
+    return result, f"{work}/model"
+
+
+def severity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-label rows, test rows and correct predictions of the saved model."""
+    result, _ = train_severity_model(spark, tables_dir)
+    return result.per_label
+
+
+def severity_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intercepts and per-feature weights of the fitted model per label."""
+    result, _ = train_severity_model(spark, tables_dir)
+    return md.coefficients(spark, result.model, result.labels)
+
+
+def severity_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted severity of every scorable star row, using the saved model."""
+    _, path = train_severity_model(spark, tables_dir)
+    return md.predict_severity(md.load_model(path), mart_with_key(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- feed quality
+
+dedup_features = _feed_job(fd.dedup_features, "One row per group of fully equal delivered rows, with copies.")
+unique_check = _feed_job(fd.unique_check, "Accident ids delivered in more than one row, or null.")
+feed_changes = _feed_job(fd.feed_changes, "New, revised and re-delivered accidents per landed file.")
+late_arrivals = _feed_job(fd.late_arrivals, "Accidents first delivered late.")
+accident_revisions = _feed_job(fd.accident_revisions, "Severity and casualty changes between deliveries.")
+
+
+def validate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine rows breaking the feed's basic rules; returns violations per file and rule."""
+    feed = accident_feed(spark, tables_dir)
+    replace_table(spark, new_work_dir(spark, "feature_quarantine"), "quarantine", fd.quarantined_features(feed))
+    return fd.validate_features(feed)
+
+
+def upsert_current_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every landed file in landing order into a current-accidents table.
+
+    Returns the final table as staging text columns plus the feed_file and
+    feed_time of each version kept.
+    """
+    current = merge_files_in_order(spark, accident_feed(spark, tables_dir), new_work_dir(spark, "current_accidents"))
+    return wh.staging_text(wh.flatten_features(current, keep=["feed_file", "feed_time"]), extra=["feed_file", "feed_time"])

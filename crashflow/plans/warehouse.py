@@ -36,13 +36,15 @@ from crashflow.schemas import (
 # ---------------------------------------------------------------- staging
 
 
-def flatten_features(features: DataFrame) -> DataFrame:
+def flatten_features(features: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flatten feature rows (type, geometry, properties) into the 24 staging columns.
 
     Lists stay typed.  The longitude text becomes a double; text that is
     not a decimal number fails the query.  Other values pass unchanged.
+    Columns named in ``keep`` are carried after the staging columns.
     """
-    flat = flatten_structs(features.select("type", "geometry", "properties"))
+    keep = keep or []
+    flat = flatten_structs(features.select("type", "geometry", "properties", *keep))
     return flat.withColumn("properties_point_long", strict_double("properties_point_long", "longitude"))
 
 
