@@ -16,13 +16,14 @@ from crashflow.operators.checks import column_profile, dangling_keys, null_rejec
 from crashflow.operators.publish import RunStore, replace_table
 from crashflow.operators.versions import latest_version_summary, latest_versions
 from crashflow.plans import analytics as an
+from crashflow.plans import sites as st
 from crashflow.plans import feeds as fd
 from crashflow.plans.current_table import merge_files_in_order
 from crashflow.plans import model as md
 from crashflow.plans import warehouse as wh
 from crashflow.plans.refresh import publish_star
 from crashflow.schemas import FACT_COLUMNS, ODS_CHECKED_COLUMNS
-from crashflow.sources.tables import accident_feed
+from crashflow.sources.tables import accident_feed, road_sites
 
 # ---------------------------------------------------------------- layers
 
@@ -232,3 +233,51 @@ def upsert_current_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     current = merge_files_in_order(spark, accident_feed(spark, tables_dir), new_work_dir(spark, "current_accidents"))
     return wh.staging_text(wh.flatten_features(current, keep=["feed_file", "feed_time"]), extra=["feed_file", "feed_time"])
+
+
+# ---------------------------------------------------------------- road sites
+
+
+def _feed_sites(fn, doc: str):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(accident_feed(spark, tables_dir), road_sites(spark, tables_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = doc
+    return job
+
+
+def camera_proximity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents assigned to their nearest road site within 100 m, per site."""
+    per_site = st.camera_proximity(accident_feed(spark, tables_dir), road_sites(spark, tables_dir))
+    return per_site.drop("speed_limit")
+
+
+def _per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.camera_proximity(accident_feed(spark, tables_dir), road_sites(spark, tables_dir))
+
+
+def camera_effect_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Welch test of camera-signed against speed-sign-only sites."""
+    return st.camera_effect_test(_per_site(spark, tables_dir))
+
+
+def speed_limit_accident_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites and assigned accidents per posted speed limit."""
+    return st.speed_limit_accident_rate(_per_site(spark, tables_dir))
+
+
+def site_accident_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty sites with most assigned accidents."""
+    return st.site_accident_ranking(_per_site(spark, tables_dir))
+
+
+nearest_site_distance = _feed_sites(st.nearest_site_distance, "Nearest road site of every positioned accident.")
+sites_without_accidents = _feed_sites(st.sites_without_accidents, "Sites with no accident within 100 m.")
+camera_coverage_share = _feed_sites(st.camera_coverage_share, "Share of accidents near a camera site per district.")
+camera_before_after = _feed_sites(st.camera_before_after, "Accidents near camera sites before and after installation.")
+
+
+def validate_road_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated, conflicting or incomplete road-site rows."""
+    return st.validate_road_sites(road_sites(spark, tables_dir))
