@@ -16,6 +16,8 @@ from crashflow.operators.checks import column_profile, dangling_keys, null_rejec
 from crashflow.operators.publish import RunStore, replace_table
 from crashflow.operators.versions import latest_version_summary, latest_versions
 from crashflow.plans import analytics as an
+from crashflow.plans import approx as ap
+from crashflow.plans import province as pv
 from crashflow.plans import sites as st
 from crashflow.plans import feeds as fd
 from crashflow.plans.current_table import merge_files_in_order
@@ -23,7 +25,7 @@ from crashflow.plans import model as md
 from crashflow.plans import warehouse as wh
 from crashflow.plans.refresh import publish_star
 from crashflow.schemas import FACT_COLUMNS, ODS_CHECKED_COLUMNS
-from crashflow.sources.tables import accident_feed, road_sites
+from crashflow.sources.tables import accident_feed, feature_lines, road_sites
 
 # ---------------------------------------------------------------- layers
 
@@ -281,3 +283,39 @@ camera_before_after = _feed_sites(st.camera_before_after, "Accidents near camera
 def validate_road_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated, conflicting or incomplete road-site rows."""
     return st.validate_road_sites(road_sites(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- estimates
+
+approx_distinct_accidents = _feed_job(ap.approx_distinct_accidents, "Estimated distinct accident ids per district.")
+approx_experience_quantiles = _feed_job(ap.approx_experience_quantiles, "Estimated driver experience percentiles per district.")
+approx_top_models = _feed_job(ap.top_models, "Vehicle models with at least 1% of all vehicles.")
+
+
+# ---------------------------------------------------------------- province feed
+
+
+def bad_feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine the province-feed lines that are not usable features."""
+    bad = pv.bad_lines(feature_lines(spark, tables_dir))
+    return replace_table(spark, new_work_dir(spark, "line_quarantine"), "quarantine", bad)
+
+
+def stage_feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the province feed: quarantine bad lines, count them per file, replace staging."""
+    lines = feature_lines(spark, tables_dir)
+    work = new_work_dir(spark, "province_staging")
+    store = RunStore(spark, work)
+    run_id = store.new_run()
+    bad = store.write(run_id, "quarantine", pv.bad_lines(lines))
+    store.write(run_id, "bad_lines_per_file", pv.bad_lines_per_file(bad))
+    staged = store.write(run_id, "staging", wh.staging_text(pv.stage_feature_lines(lines)))
+    store.commit(run_id, ["quarantine", "bad_lines_per_file", "staging"])
+    return staged
+
+
+def combined_feeds_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Casualties of city and province feeds per province and district, each accident once."""
+    city = staging_rows(spark, tables_dir)
+    province = pv.stage_feature_lines(feature_lines(spark, tables_dir))
+    return pv.combined_by_region(city, province)

@@ -446,8 +446,12 @@ def dashboard_aggregates(feed: DataFrame) -> DataFrame:
     return dashboard_from_rows(rows)
 
 
-def dashboard_from_rows(rows: DataFrame) -> DataFrame:
-    """The dashboard grouping sets over rows of month, region, category, severity, injured, dead."""
+def dashboard_from_rows(rows: DataFrame, weight=None) -> DataFrame:
+    """The dashboard grouping sets over rows of month, region, category, severity, injured, dead.
+
+    ``weight`` counts each row (default 1); signed weights let a revision
+    subtract its old version's contribution.
+    """
     sets = [
         [F.col("month")],
         [F.col("month"), F.col("region")],
@@ -457,7 +461,7 @@ def dashboard_from_rows(rows: DataFrame) -> DataFrame:
     ]
     agg = rows.groupingSets(sets, "month", "region", "category", "severity").agg(
         F.grouping_id("month", "region", "category", "severity").alias("_gid"),
-        F.count(F.lit(1)).cast("long").alias("accidents"),
+        (F.count(F.lit(1)) if weight is None else F.sum(weight)).cast("long").alias("accidents"),
         sum_or_zero(F.col("injured")).alias("injured"),
         sum_or_zero(F.col("dead")).alias("dead"),
     )
