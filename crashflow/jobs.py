@@ -304,13 +304,15 @@ def bad_feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the province feed: quarantine bad lines, count them per file, replace staging."""
     lines = feature_lines(spark, tables_dir)
+    classified = pv.classify_lines(lines).persist()
     work = new_work_dir(spark, "province_staging")
     store = RunStore(spark, work)
     run_id = store.new_run()
-    bad = store.write(run_id, "quarantine", pv.bad_lines(lines))
+    bad = store.write(run_id, "quarantine", pv.bad_lines(lines, classified))
     store.write(run_id, "bad_lines_per_file", pv.bad_lines_per_file(bad))
-    staged = store.write(run_id, "staging", wh.staging_text(pv.stage_feature_lines(lines)))
+    staged = store.write(run_id, "staging", wh.staging_text(pv.stage_feature_lines(lines, classified)))
     store.commit(run_id, ["quarantine", "bad_lines_per_file", "staging"])
+    classified.unpersist()
     return staged
 
 

@@ -24,11 +24,10 @@ def _text() -> Column:
     return F.regexp_replace(F.col("line"), "\r$", "")
 
 
-def line_reason() -> Column:
-    """Why a line is not a usable feature, or NULL for a good line."""
+def line_reason(v: Column) -> Column:
+    """Why a line is not a usable feature, or NULL for a good line; ``v`` is the parsed line."""
     text = _text()
     trimmed = F.trim(text)
-    v = F.try_parse_json(text)
     kind = F.schema_of_variant(v)
     id_kind = F.schema_of_variant(F.variant_get(v, "$.properties.id", "variant"))
     is_object = kind.startswith("OBJECT")
@@ -43,29 +42,34 @@ def line_reason() -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their ``reason`` (NULL when good)."""
-    return lines.withColumn("reason", line_reason())
+    """Lines with their ``reason`` (NULL when good).
+
+    The parsed value is bound once through a lambda, so each line is parsed
+    once even where the optimizer inlines the reason into a filter.
+    """
+    reason = F.get(F.transform(F.array(F.try_parse_json(_text())), line_reason), 0)
+    return lines.withColumn("reason", reason)
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Lines that are not usable features: feed_file, line_no, reason, line."""
-    return classify_lines(lines).where(F.col("reason").isNotNull()).select("feed_file", "line_no", "reason", "line")
+    return (classified if classified is not None else classify_lines(lines)).where(F.col("reason").isNotNull()).select("feed_file", "line_no", "reason", "line")
 
 
-def good_features(lines: DataFrame) -> DataFrame:
+def good_features(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Good lines parsed into feed rows: feed_file, line_no, type, geometry, properties."""
-    good = classify_lines(lines).where(F.col("reason").isNull())
+    good = (classified if classified is not None else classify_lines(lines)).where(F.col("reason").isNull())
     parsed = good.select("feed_file", "line_no", F.from_json(_text(), FEATURE).alias("f"))
     return parsed.select("feed_file", "line_no", "f.type", "f.geometry", "f.properties")
 
 
-def stage_feature_lines(lines: DataFrame) -> DataFrame:
+def stage_feature_lines(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Typed province staging: per id the good line from the greatest file name.
 
     Lines equal in content count once; between different ones the greatest
     value is kept, so the choice is the same on every run.
     """
-    features = good_features(lines)
+    features = good_features(lines, classified)
     picked = F.max(F.struct("feed_file", "type", "geometry", "properties"))
     current = (
         features.groupBy(F.col("properties.id").alias("_id"))

@@ -10,14 +10,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parquet splits by row group, so a small file with one or two row groups
+    is scanned by one or two tasks, and the nested decoding and parsing
+    that follow would run on as few cores.  Such inputs are redistributed
+    round-robin to the default parallelism.  Large inputs already have more
+    splits than cores and are left as they are, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def accident_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered city-feed features: feed_file, feed_time, type, geometry, properties."""
-    return read_table(spark, tables_dir, "accident_features")
+    return spread(read_table(spark, tables_dir, "accident_features"))
 
 
 def feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines of the province feed: feed_file, line_no, line."""
-    return read_table(spark, tables_dir, "feature_lines")
+    return spread(read_table(spark, tables_dir, "feature_lines"))
 
 
 def road_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
