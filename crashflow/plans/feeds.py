@@ -63,24 +63,31 @@ def file_order(feed: DataFrame) -> DataFrame:
 def feed_changes(feed: DataFrame) -> DataFrame:
     """Per landed file: rows, null ids, new, revised and re-delivered ids, repeated rows.
 
-    A version is an exact (type, geometry, properties) value.  An id is
+    A version is an exact (type, geometry, properties) value, identified by
+    its 96-bit fingerprint so that only narrow keys are shuffled.  An id is
     revised in a file when some version it carries there first appeared in
     that file; files are ordered by landing time, then name.
     """
     files = file_order(feed).persist()
     n_files = files.count()
-    per_file_rows = feed.groupBy("feed_file").agg(
+    keyed = feed.select(
+        "feed_file",
+        _id().alias("id"),
+        row_fingerprint("feed_file", "feed_time", *FEATURE_COLUMNS).alias("row_fp"),
+        row_fingerprint(*FEATURE_COLUMNS).alias("version"),
+    )
+    per_file_rows = keyed.groupBy("feed_file").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count(F.when(_id().isNull(), 1)).cast("long").alias("null_id_rows"),
+        F.count(F.when(F.col("id").isNull(), 1)).cast("long").alias("null_id_rows"),
     )
-    distinct_per_file = distinct_rows_with_copies(feed).groupBy("feed_file").agg(
-        F.count(F.lit(1)).cast("long").alias("distinct_rows")
+    distinct_per_file = (
+        keyed.select("feed_file", "row_fp").distinct().groupBy("feed_file").agg(F.count(F.lit(1)).cast("long").alias("distinct_rows"))
     )
-    rows = feed.where(_id().isNotNull()).join(_small(files, n_files), "feed_file").select(
-        _id().alias("id"), "feed_file", "file_time", *FEATURE_COLUMNS
+    rows = keyed.where(F.col("id").isNotNull()).join(_small(files, n_files), "feed_file").select(
+        "id", "feed_file", "file_time", "version"
     )
-    # Where each exact version of an id first appeared.
-    first_seen = rows.groupBy("id", *FEATURE_COLUMNS).agg(F.min(F.struct("file_time", "feed_file")).alias("first"))
+    # Where each version of an id first appeared.
+    first_seen = rows.groupBy("id", "version").agg(F.min(F.struct("file_time", "feed_file")).alias("first"))
     new_version_files = first_seen.select("id", F.col("first.feed_file").alias("feed_file")).distinct().withColumn(
         "has_new_version", F.lit(True)
     )
@@ -100,7 +107,10 @@ def feed_changes(feed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("is_new"), 1)).cast("long").alias("new_ids"),
         F.count(F.when(F.col("is_revised"), 1)).cast("long").alias("revised_ids"),
     )
-    out = (
+    ids = F.coalesce("ids", F.lit(0))
+    new_ids = F.coalesce("new_ids", F.lit(0))
+    revised = F.coalesce("revised_ids", F.lit(0))
+    return (
         files.join(per_file_rows, "feed_file")
         .join(distinct_per_file, "feed_file")
         .join(per_file_ids, "feed_file", "left")
@@ -109,16 +119,13 @@ def feed_changes(feed: DataFrame) -> DataFrame:
             F.col("file_time").alias("feed_time"),
             "rows",
             "null_id_rows",
-            F.coalesce("ids", F.lit(0)).cast("long").alias("ids"),
-            F.coalesce("new_ids", F.lit(0)).cast("long").alias("new_ids"),
-            F.coalesce("revised_ids", F.lit(0)).cast("long").alias("revised_ids"),
-            (F.coalesce("ids", F.lit(0)) - F.coalesce("new_ids", F.lit(0)) - F.coalesce("revised_ids", F.lit(0)))
-            .cast("long")
-            .alias("redelivered_ids"),
+            ids.cast("long").alias("ids"),
+            new_ids.cast("long").alias("new_ids"),
+            revised.cast("long").alias("revised_ids"),
+            (ids - new_ids - revised).cast("long").alias("redelivered_ids"),
             (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
         )
     )
-    return out
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -197,13 +204,21 @@ def validate_features(feed: DataFrame) -> DataFrame:
 def accident_revisions(feed: DataFrame) -> DataFrame:
     """Per revised accident and file: severity and casualty counts before and after.
 
-    Each file's version of an id is reduced first (one row per id and file),
-    so the window over an id's files holds at most one row per file.
+    Each file's version of an id is reduced first to its fingerprint and the
+    three reported fields (one row per id and file), so the window over an
+    id's files holds at most one narrow row per file.
     """
+    version = F.struct(
+        F.hash("properties").alias("h2"),
+        F.xxhash64("properties").alias("h1"),
+        F.col("properties.severity").alias("severity"),
+        F.col("properties.dead_count").alias("dead"),
+        F.col("properties.injured_count").alias("injured"),
+    )
     per_file = (
         feed.where(_id().isNotNull())
         .groupBy(_id().alias("properties_id"), "feed_file")
-        .agg(F.min("feed_time").alias("feed_time"), F.max("properties").alias("p"))
+        .agg(F.min("feed_time").alias("feed_time"), F.max(version).alias("p"))
     )
     by_time = Window.partitionBy("properties_id").orderBy("feed_time", "feed_file")
     with_prev = per_file.select(
@@ -214,7 +229,10 @@ def accident_revisions(feed: DataFrame) -> DataFrame:
         F.lag("feed_file").over(by_time).alias("prev_feed_file"),
         F.lag("p").over(by_time).alias("prev"),
     )
-    changed = with_prev.where(F.col("prev_feed_file").isNotNull() & ~F.col("p").eqNullSafe(F.col("prev")))
+    changed = with_prev.where(
+        F.col("prev_feed_file").isNotNull()
+        & ((F.col("p.h1") != F.col("prev.h1")) | (F.col("p.h2") != F.col("prev.h2")))
+    )
     return changed.select(
         "properties_id",
         "feed_file",
@@ -222,8 +240,8 @@ def accident_revisions(feed: DataFrame) -> DataFrame:
         "prev_feed_file",
         F.col("prev.severity").alias("severity_before"),
         F.col("p.severity").alias("severity_after"),
-        F.col("prev.dead_count").alias("dead_before"),
-        F.col("p.dead_count").alias("dead_after"),
-        F.col("prev.injured_count").alias("injured_before"),
-        F.col("p.injured_count").alias("injured_after"),
+        F.col("prev.dead").alias("dead_before"),
+        F.col("p.dead").alias("dead_after"),
+        F.col("prev.injured").alias("injured_before"),
+        F.col("p.injured").alias("injured_after"),
     )
