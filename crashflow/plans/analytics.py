@@ -278,8 +278,14 @@ def _span(df: DataFrame, col: str) -> tuple[int, int] | None:
 def _dense_grid(counts: DataFrame, key: str, step: str, lo: int, hi: int) -> DataFrame:
     """Every ``key`` present with every ``step`` from lo to hi, counts left-joined."""
     keys = counts.select(key).distinct()
-    grid = keys.select(key, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(step))
-    return grid.join(counts, [key, step], "left")
+    grid = keys.select(key, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(step)).alias("_g")
+    found = counts.alias("_c")
+    # Null keys form a group of their own, so the key is matched null-safely.
+    on = F.col(f"_g.{key}").eqNullSafe(F.col(f"_c.{key}")) & (F.col(f"_g.{step}") == F.col(f"_c.{step}"))
+    others = [c for c in counts.columns if c not in (key, step)]
+    return grid.join(found, on, "left").select(
+        F.col(f"_g.{key}").alias(key), F.col(f"_g.{step}").alias(step), *[F.col(f"_c.{c}").alias(c) for c in others]
+    )
 
 
 def category_trend(feed: DataFrame) -> DataFrame:
