@@ -56,34 +56,45 @@ def latest_version_summary(feed: DataFrame) -> DataFrame:
     Output: properties_id, feed_file and feed_time of the current version,
     first_feed_time, versions (distinct delivered rows), deliveries (rows),
     and the current severity, dead_count and injured_count.
+
+    Only narrow values are shuffled: rows are first combined per id and row
+    fingerprint (exact repeats collapse map-side), then per id.  Versions
+    delivered at the same time in the same file are told apart by their
+    fingerprint.
     """
     all_cols = ["feed_file", "feed_time", *FEATURE_COLUMNS]
-    picked = F.max(
-        F.struct(
-            F.col("feed_time").alias("feed_time"),
-            F.col("feed_file").alias("feed_file"),
-            *[F.col(c) for c in FEATURE_COLUMNS],
-        )
+    version = F.struct(
+        F.col("feed_time").alias("feed_time"),
+        F.col("feed_file").alias("feed_file"),
+        row_fingerprint(*all_cols).alias("fp"),
+        F.col("properties.severity").alias("severity"),
+        F.col("properties.dead_count").alias("dead_count"),
+        F.col("properties.injured_count").alias("injured_count"),
     )
-    return (
+    per_row = (
         feed.where(accident_id().isNotNull())
-        .groupBy(accident_id().alias("properties_id"))
+        .select(accident_id().alias("properties_id"), version.alias("v"))
+        .groupBy("properties_id", F.col("v.fp").alias("fp"))
+        .agg(F.max("v").alias("v"), F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_row.groupBy("properties_id")
         .agg(
-            picked.alias("_v"),
-            F.min("feed_time").alias("first_feed_time"),
-            F.count_distinct(row_fingerprint(*all_cols)).alias("versions"),
-            F.count(F.lit(1)).alias("deliveries"),
+            F.max("v").alias("_v"),
+            F.min("v.feed_time").alias("first_feed_time"),
+            F.count(F.lit(1)).cast("long").alias("versions"),
+            F.sum("n").cast("long").alias("deliveries"),
         )
         .select(
             "properties_id",
             F.col("_v.feed_file").alias("feed_file"),
             F.col("_v.feed_time").alias("feed_time"),
             "first_feed_time",
-            F.col("versions").cast("long"),
-            F.col("deliveries").cast("long"),
-            F.col("_v.properties.severity").alias("severity"),
-            F.col("_v.properties.dead_count").alias("dead_count"),
-            F.col("_v.properties.injured_count").alias("injured_count"),
+            "versions",
+            "deliveries",
+            F.col("_v.severity").alias("severity"),
+            F.col("_v.dead_count").alias("dead_count"),
+            F.col("_v.injured_count").alias("injured_count"),
         )
     )
 
