@@ -179,9 +179,14 @@ def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.model_input(rows, md.code_dictionaries(rows))
 
 
-def train_severity_model(spark: SparkSession, tables_dir: str) -> tuple[md.SeverityModel, str]:
-    """Fit, score and save the severity model; returns it and where it was saved."""
-    rows = _model_rows(spark, tables_dir)
+def train_severity_model(spark: SparkSession, tables_dir: str) -> tuple[md.SeverityModel, str, DataFrame]:
+    """Fit, score and save the severity model.
+
+    Returns the model, where it was saved, and the star rows it was built
+    from (checkpointed once, so dictionaries, split and scoring share them).
+    """
+    star_rows = mart_with_key(spark, tables_dir).checkpoint(eager=True)
+    rows = md.complete_mart_rows(star_rows)
     work = new_work_dir(spark, "severity_model")
     dictionaries = replace_table(spark, f"{work}/dictionaries", "dictionaries", md.code_dictionaries(rows))
     split = md.train_test_split(rows)
@@ -190,25 +195,25 @@ def train_severity_model(spark: SparkSession, tables_dir: str) -> tuple[md.Sever
     result.accuracy = md.accuracy(result.per_label)
     md.save_model(result, dictionaries, f"{work}/model")
     spark.createDataFrame([(result.accuracy,)], "accuracy double").write.parquet(f"{work}/accuracy")
-    return result, f"{work}/model"
+    return result, f"{work}/model", star_rows
 
 
 def severity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-label rows, test rows and correct predictions of the saved model."""
-    result, _ = train_severity_model(spark, tables_dir)
+    result, _, _ = train_severity_model(spark, tables_dir)
     return result.per_label
 
 
 def severity_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercepts and per-feature weights of the fitted model per label."""
-    result, _ = train_severity_model(spark, tables_dir)
+    result, _, _ = train_severity_model(spark, tables_dir)
     return md.coefficients(spark, result.model, result.labels)
 
 
 def severity_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted severity of every scorable star row, using the saved model."""
-    _, path = train_severity_model(spark, tables_dir)
-    return md.predict_severity(md.load_model(path), mart_with_key(spark, tables_dir))
+    _, path, star_rows = train_severity_model(spark, tables_dir)
+    return md.predict_severity(md.load_model(path), star_rows)
 
 
 # ---------------------------------------------------------------- feed quality
