@@ -25,6 +25,7 @@ from crashflow.plans import model as md
 from crashflow.plans import warehouse as wh
 from crashflow.plans.refresh import publish_star
 from crashflow.schemas import FACT_COLUMNS, ODS_CHECKED_COLUMNS
+from crashflow.sources.relational import JDBC_TABLE_SETTING, JDBC_URL_SETTING, write_relational
 from crashflow.sources.tables import accident_feed, feature_lines, road_sites
 
 # ---------------------------------------------------------------- layers
@@ -81,9 +82,16 @@ def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_staging_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging as text columns for a relational store, published as a table."""
-    out = wh.export_text(staging_rows(spark, tables_dir))
-    return replace_table(spark, new_work_dir(spark, "staging_text"), "staging_text", out)
+    """Staging as text columns for a relational store, replacing the exported table.
+
+    With ``crashflow.export.jdbc.url`` set, the table is written to that
+    database through JDBC; the published Parquet copy is always written.
+    """
+    out = replace_table(spark, new_work_dir(spark, "staging_text"), "staging_text", wh.export_text(staging_rows(spark, tables_dir)))
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    if url:
+        write_relational(out, url, spark.conf.get(JDBC_TABLE_SETTING, "staging_accidents"))
+    return out
 
 
 # ---------------------------------------------------------------- checks
