@@ -176,3 +176,23 @@ def test_code_dictionaries_use_code_point_order(spark):
     codes = {r["value"]: r["code"] for r in md.code_dictionaries(df, ["properties_severity"]).collect()}
     assert [v for v, _ in sorted(codes.items(), key=lambda kv: kv[1])] == sorted(codes)
     assert sorted(codes.values()) == [0, 1, 2, 3]
+
+
+def test_file_by_file_merge_equals_latest_versions(spark, tmp_path):
+    from crashflow.plans.current_table import CurrentAccidents, merge_files_in_order
+    from crashflow.operators.versions import latest_versions
+    from crashflow.sources.tables import accident_feed
+    from conftest import data_dir
+
+    feed = accident_feed(spark, data_dir("sf0.001"))
+    root = str(tmp_path / "current")
+    got = merge_files_in_order(spark, feed, root)
+    want = latest_versions(feed).drop("properties_id")
+    cols = ["feed_file", "feed_time", "type", "geometry", "properties"]
+    from compare import assert_same, spark_rows
+
+    assert_same(spark_rows(got.select(*cols)), spark_rows(want.select(*cols)))
+    # Merging again skips every file and changes nothing.
+    again = merge_files_in_order(spark, feed, root)
+    assert again.count() == got.count()
+    assert len(CurrentAccidents(spark, root).merged_files()) == feed.select("feed_file").distinct().count()
