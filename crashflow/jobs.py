@@ -212,6 +212,12 @@ def severity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.per_label
 
 
+def severity_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows per true and predicted severity label: where the classifier errs."""
+    result, _, _ = train_severity_model(spark, tables_dir)
+    return result.confusion
+
+
 def severity_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercepts and per-feature weights of the fitted model per label."""
     result, _, _ = train_severity_model(spark, tables_dir)

@@ -19,10 +19,13 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin to the default parallelism.  Large inputs already have more
     splits than cores and are left as they are, with no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) plan their own scans.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def accident_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
