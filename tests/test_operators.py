@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashflow.functions.values import haversine_m_py
-from crashflow.operators.checks import KeyViolation, column_profile, dangling_keys, null_rejections, repeated_keys
+from crashflow.operators.checks import column_profile, dangling_keys, null_rejections, repeated_keys
 from crashflow.operators.numbering import number_rows
 from crashflow.operators.proximity import nearest_point, nearest_site, sites_within
 from crashflow.operators.publish import RunStore
