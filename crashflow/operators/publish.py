@@ -10,6 +10,7 @@ complete run, and a failed run leaves the previous one readable.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -31,11 +32,28 @@ class RunStore:
     def table_path(self, run_id: str, table: str) -> str:
         return f"{self.root}/runs/{run_id}/{table}"
 
-    def write(self, run_id: str, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as ``table`` of the run and return the written table."""
+    def write(self, run_id: str, table: str, df: DataFrame, bucket_key: str | None = None) -> DataFrame:
+        """Write ``df`` as ``table`` of the run and return the written table.
+
+        With ``bucket_key`` the files are bucketed and sorted by that column
+        (one bucket per shuffle partition) and registered in the session
+        catalog, so joins and aggregations on the key between tables bucketed
+        alike need no shuffle.  The files stay plain Parquet for other readers.
+        """
         path = self.table_path(run_id, table)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        if bucket_key is None:
+            df.write.mode("errorifexists").parquet(path)
+            return self.spark.read.parquet(path)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        name = "crashflow_" + re.sub(r"[^0-9A-Za-z]", "_", f"{run_id}_{table}")
+        (
+            df.write.mode("errorifexists")
+            .bucketBy(buckets, bucket_key)
+            .sortBy(bucket_key)
+            .option("path", path)
+            .saveAsTable(name)
+        )
+        return self.spark.table(name)
 
     def commit(self, run_id: str, tables: list[str]) -> None:
         """Publish the run: one appended commit record naming its tables."""
