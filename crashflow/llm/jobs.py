@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashflow.llm import byte_repeats, decontamination, mixing, personal_data, quality, simhash, vector_search, word_repeats
+from crashflow.llm import (
+    byte_repeats,
+    decontamination,
+    license_scan,
+    mixing,
+    personal_data,
+    quality,
+    secret_scan,
+    simhash,
+    vector_search,
+    word_repeats,
+)
+from crashflow.llm.storage import stored
 from crashflow.sources.tables import read_table
 
 
@@ -15,6 +27,18 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strings in all documents that may be secrets, judged by a forest trained on the clear cases among them."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = stored(secret_scan.candidates(docs, secret_scan.common_words(docs)), "secret-candidates")
+    return secret_scan.scan_secrets(found, secret_scan.sure_findings(found))
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return license_scan.license_notices(read_table(spark, tables_dir, "documents"), license_scan.notice_templates(spark))
+
+
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, by patterns and by a sequence model trained on the corpus's own lines."""
     docs = read_table(spark, tables_dir, "documents")
