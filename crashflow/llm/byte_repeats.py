@@ -26,13 +26,18 @@ ANCHOR_BYTES = 32
 class ByteTexts:
     """Documents as UTF-8 bytes; a symbol is the eight bytes from a position on."""
 
+    step = 16
+
     def __init__(self, window: int):
         if window < 2 * ANCHOR_BYTES:
             raise ValueError(f"strings of at least {2 * ANCHOR_BYTES} bytes are compared")
         self.window = window
 
-    def units(self, text: str | None) -> bytes:
-        return (text or "").encode("utf-8", "surrogatepass")
+    def units(self, text: str | bytes | None) -> bytes:
+        return text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")
+
+    def cut(self, units: bytes, start: int, end: int) -> bytes:
+        return units[start:end]
 
     def length(self, units: bytes) -> int:
         return len(units)
@@ -73,7 +78,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 400, keep_first: boo
             rows = []
             for row in frame.itertuples(index=False):
                 data = texts.units(row.text)
-                gone = covered(row.text, row.whole, row.single, len(data), texts)
+                gone = covered(row.repeats, len(data), length)
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 rows.append((row.doc_id, len(data), len(data) - len(kept), spans, kept, hashlib.sha256(kept).hexdigest()))

@@ -9,9 +9,13 @@ from crashflow.llm.storage import stored
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
-    """Each edge (node, other) with the lowest of the node and its neighbours."""
+    """Each edge (node, other) with the lowest of the node and its neighbours.
+
+    The minima are stored before the join, so that Spark can split the
+    edges of a node with very many neighbours.
+    """
     lowest = edges.groupBy("node").agg(F.min("other").alias("m"))
-    return edges.join(lowest.select(F.col("node"), F.least("node", "m").alias("lowest")), "node")
+    return edges.join(stored(lowest.select("node", F.least("node", "m").alias("lowest")), "lowest"), "node")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

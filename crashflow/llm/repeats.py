@@ -7,8 +7,12 @@ the place of their anchor and form a block.  That leaves little to compare:
 
 1. Blocks whose anchor occurs once in all documents hold no repeated window.
 2. Equal blocks repeat as a whole; of them only the first goes on.
-3. Where an anchor has several different blocks, the windows of these firsts
-   are compared one by one.  This happens at the ends of repeated passages.
+3. Where an anchor has several different blocks, as at the ends of repeated
+   passages, these firsts are cut into short steps, counted from the anchor.
+   All windows of a step share a core; steps with equal cores are compared
+   like blocks with equal anchors.
+4. Where a core has several different steps, their windows are compared one
+   by one.
 
 Every comparison is an aggregation by key, so no passage's copies are ever
 gathered in one task, however many there are.
@@ -33,11 +37,14 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
 class Texts(Protocol):
-    """How documents are read: the window length in units, and arrays over the joined documents."""
+    """How documents are read: window and step lengths in units, and arrays over the joined documents."""
 
     window: int
+    step: int
 
-    def units(self, text: str | None) -> object: ...
+    def units(self, text: str | bytes | None) -> object: ...
+
+    def cut(self, units: object, start: int, end: int) -> bytes: ...
 
     def length(self, units: object) -> int: ...
 
@@ -111,7 +118,7 @@ def _groups(frame: pd.DataFrame, texts: Texts) -> Iterator[tuple[list[int], list
 
 
 def blocks(docs: DataFrame, texts: Texts) -> DataFrame:
-    """``anchor``, ``name``, ``doc_id``, ``start`` and ``windows`` of every block."""
+    """``anchor``, ``name``, ``doc_id``, ``start``, ``windows`` and ``spot`` (of the anchor, from the start) of every block."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -135,107 +142,140 @@ def blocks(docs: DataFrame, texts: Texts) -> DataFrame:
                         "doc_id": ids[np.array(rows)[owner[first]]],
                         "start": place[first].astype(np.int32),
                         "windows": size.astype(np.int32),
+                        "spot": np.maximum(spots[first] - at[first], 0).astype(np.int32),
                     }
                 )
 
-    schema = "anchor long, name long, doc_id long, start int, windows int"
+    schema = "anchor long, name long, doc_id long, start int, windows int, spot int"
     return docs.select("doc_id", "text").where("doc_id is not null and text is not null").mapInPandas(read, schema)
 
 
-def window_names(text: str | None, texts: Texts) -> np.ndarray:
-    """The content name of each window of one document."""
-    units = texts.units(text)
-    count = texts.length(units) - texts.window + 1
-    if count < 1:
-        return np.array([], np.int64)
-    symbols, width = texts.symbols([units])
-    starts = np.arange(count)
-    return Sums(symbols).names(starts, starts + width).view(np.int64)
+def _excerpts(docs: DataFrame, chosen: DataFrame, texts: Texts) -> DataFrame:
+    """The text of chosen blocks: ``doc_id``, ``block`` (its start), ``spot``, ``windows`` and ``excerpt``."""
+    by_document = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "spot")).alias("chosen"))
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for row in frame.itertuples(index=False):
+                units = texts.units(row.text)
+                for part in row.chosen:
+                    start, windows = part["start"], part["windows"]
+                    text = texts.cut(units, start, start + windows - 1 + texts.window)
+                    rows.append((row.doc_id, start, part["spot"], windows, text))
+            yield pd.DataFrame(rows, columns=["doc_id", "block", "spot", "windows", "excerpt"])
+
+    schema = "doc_id long, block int, spot int, windows int, excerpt binary"
+    return docs.select("doc_id", "text").join(by_document, "doc_id").mapInPandas(read, schema)
+
+
+def _joined(frame: pd.DataFrame, texts: Texts) -> Iterator[tuple[pd.DataFrame, np.ndarray, Sums, int]]:
+    """Excerpts to be read together: their rows, offsets, sums and symbols per window."""
+    for rows, units in _groups(frame.rename(columns={"excerpt": "text"}), texts):
+        symbols, width = texts.symbols(units)
+        lengths = np.array([texts.length(u) for u in units])
+        yield frame.iloc[rows], np.cumsum(lengths) - lengths, Sums(symbols), width
 
 
-def _windows(docs: DataFrame, chosen: DataFrame, texts: Texts) -> DataFrame:
-    """The different windows of chosen blocks: ``anchor``, ``name``, ``doc_id``, ``start`` of the first and ``last``."""
-    by_document = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("chosen"))
+def _steps(excerpts: DataFrame, texts: Texts) -> DataFrame:
+    """The steps of each excerpt, laid out like blocks, with their core as ``anchor`` and the ``block`` they are from."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for doc_id, text, parts in zip(frame["doc_id"], frame["text"], frame["chosen"], strict=True):
-                names = window_names(text, texts)
-                spans = np.array([(p["start"], p["windows"], p["anchor"]) for p in parts], np.int64)
-                at = np.repeat(spans[:, 0], spans[:, 1]) + np.arange(spans[:, 1].sum())
-                at -= np.repeat(np.cumsum(spans[:, 1]) - spans[:, 1], spans[:, 1])
-                anchor = np.repeat(spans[:, 2], spans[:, 1])
-                order = np.argsort(at, kind="stable")
-                at, anchor = at[order], anchor[order]
-                inside = at < len(names)
-                at, anchor = at[inside], anchor[inside]
-                name = names[at]
-                order = np.lexsort((at, name, anchor))
-                at, anchor, name = at[order], anchor[order], name[order]
-                new = np.concatenate(([True], (name[1:] != name[:-1]) | (anchor[1:] != anchor[:-1])))[: len(at)]
-                first = np.flatnonzero(new)
-                last = np.concatenate((first[1:], [len(at)]))[: len(first)] - 1
+            for part, offsets, sums, width in _joined(frame, texts):
+                counts, spots = part["windows"].to_numpy(), part["spot"].to_numpy()
+                owner = np.repeat(np.arange(len(part)), counts)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                step = (spots[owner] - place) // texts.step
+                first = np.flatnonzero(np.concatenate(([True], (step[1:] != step[:-1]) | (owner[1:] != owner[:-1]))))
+                size = np.diff(first, append=len(owner))
+                owner, place = owner[first], place[first]
+                at = offsets[owner] + place
+                core = offsets[owner] + spots[owner] - texts.step * step[first]
                 yield pd.DataFrame(
-                    {"anchor": anchor[first], "name": name[first], "doc_id": doc_id, "start": at[first], "last": at[last]}
+                    {
+                        "anchor": sums.names(core, core - texts.step + 1 + width).view(np.int64),
+                        "name": sums.names(at, at + size - 1 + width).view(np.int64),
+                        "doc_id": part["doc_id"].to_numpy()[owner],
+                        "start": (part["block"].to_numpy()[owner] + place).astype(np.int32),
+                        "windows": size.astype(np.int32),
+                        "block": part["block"].to_numpy()[owner],
+                    }
                 )
 
-    schema = "anchor long, name long, doc_id long, start int, last int"
-    return docs.select("doc_id", "text").join(by_document, "doc_id").mapInPandas(read, schema)
+    return excerpts.mapInPandas(read, "anchor long, name long, doc_id long, start int, windows int, block int")
+
+
+def _windows(excerpts: DataFrame, chosen: DataFrame, texts: Texts) -> DataFrame:
+    """All windows of chosen steps: ``anchor``, ``name``, ``doc_id`` and ``start``."""
+    by_block = chosen.groupBy("doc_id", "block").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("chosen"))
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for part, offsets, sums, width in _joined(frame, texts):
+                steps = np.array(
+                    [
+                        (o - block + c["start"], c["start"], c["windows"], c["anchor"], doc_id)
+                        for o, block, doc_id, chosen in zip(offsets.tolist(), part["block"], part["doc_id"], part["chosen"], strict=True)
+                        for c in chosen
+                    ],
+                    np.int64,
+                )
+                place = np.arange(steps[:, 2].sum()) - np.repeat(np.cumsum(steps[:, 2]) - steps[:, 2], steps[:, 2])
+                at, start, _, anchor, doc_id = np.repeat(steps, steps[:, 2], axis=0).T
+                names = sums.names(at + place, at + place + width).view(np.int64)
+                yield pd.DataFrame({"anchor": anchor, "name": names, "doc_id": doc_id, "start": (start + place).astype(np.int32)})
+
+    schema = "anchor long, name long, doc_id long, start int"
+    return excerpts.join(by_block, ["doc_id", "block"]).mapInPandas(read, schema)
+
+
+def _compared(parts: DataFrame, keep_first: bool, more: str) -> tuple[DataFrame, DataFrame]:
+    """Parts that repeat as a whole, and the first of each of several different parts with one anchor.
+
+    Keys to join with are stored first: only then can Spark split the rows of
+    a very common key.
+    """
+    place = F.struct("doc_id", "start", "windows", more)
+    copies = parts.groupBy("anchor", "name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    copies = stored(copies, "repeat-copies")
+    unclear = stored(copies.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeat-unclear")
+    whole = parts.join(copies.where("first <> last").select("anchor", "name", "first"), ["anchor", "name"])
+    if keep_first:
+        whole = whole.where(place != F.col("first"))
+    return whole.select("doc_id", "start", "windows"), copies.join(unclear, "anchor").select("anchor", "first.*")
 
 
 def repeated_windows(docs: DataFrame, texts: Texts, keep_first: bool) -> DataFrame:
     """What repeats in each document that has repeated windows.
 
-    Returns ``doc_id``; ``whole``, stretches of windows (first, count) that
-    all repeat; and ``single``, names of further repeated windows with the
-    window from which on they count.  With ``keep_first`` only windows that
-    also start earlier count: in a document with a smaller id, or further up
-    in the same one.
+    Returns ``doc_id`` and ``repeats``, stretches of repeated windows (first,
+    count).  With ``keep_first`` only windows that also start earlier count:
+    in a document with a smaller id, or further up in the same one.
     """
     found = blocks(docs, texts)
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Keys to join with are stored first: only then can Spark split the rows of a very common key.
+    shared = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeat-anchors")
     candidates = stored(found.join(shared, "anchor"), "repeat-candidates")
-    place = F.struct("doc_id", "start")
-    copies = candidates.groupBy("anchor", "name").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.first("windows").alias("windows")
-    )
-    copies = stored(copies, "repeat-blocks")
-
-    unclear = copies.groupBy("anchor").agg(F.count("*").alias("n"), F.max("windows").alias("w")).where("n > 1").select("anchor")
-    firsts = copies.join(unclear, "anchor").select("anchor", "first.doc_id", "first.start", "windows")
-    windows = stored(_windows(docs, firsts, texts), "repeat-windows")
+    blocks_again, firsts = _compared(candidates, keep_first, "spot")
+    excerpts = stored(_excerpts(docs, firsts, texts), "repeat-excerpts")
+    steps_again, firsts = _compared(stored(_steps(excerpts, texts), "repeat-steps"), keep_first, "block")
+
+    windows = stored(_windows(excerpts, firsts, texts), "repeat-windows")
     spot = F.struct("doc_id", "start")
-    several = (
-        windows.groupBy("anchor", "name")
-        .agg(F.min(spot).alias("first"), F.max(F.struct("doc_id", F.col("last").alias("start"))).alias("final"))
-        .where("first <> final")
-        .drop("final")
-    )
-    single = windows.join(several, ["anchor", "name"])
-    from_on = F.when(F.col("first") == spot, F.col("start") + 1).otherwise(0) if keep_first else F.lit(0)
-    single = single.select("doc_id", F.lit(None).cast("struct<start:int,windows:int>").alias("whole"), F.struct("name", from_on.cast("int").alias("since")).alias("single"))
-
-    repeats = copies.where("first <> last").select("anchor", "name", "first")
-    whole = candidates.join(repeats, ["anchor", "name"])
+    several = windows.groupBy("anchor", "name").agg(F.min(spot).alias("first"), F.max(spot).alias("last")).where("first <> last")
+    single = windows.join(stored(several, "repeat-names"), ["anchor", "name"])
     if keep_first:
-        whole = whole.where(place != F.col("first"))
-    whole = whole.select("doc_id", F.struct("start", "windows").alias("whole"), F.lit(None).cast("struct<name:bigint,since:int>").alias("single"))
-    return whole.union(single).groupBy("doc_id").agg(F.collect_list("whole").alias("whole"), F.collect_list("single").alias("single"))
+        single = single.where(spot != F.col("first"))
+    again = blocks_again.union(steps_again).union(single.select("doc_id", "start", F.lit(1).alias("windows")))
+    return again.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
 
 
-def covered(text: str | None, whole: list | None, single: list | None, length: int, texts: Texts) -> np.ndarray:
-    """Which of the ``length`` units lie in a repeated window of the document."""
-    edges = np.zeros(length + texts.window + 1, np.int64)
-    if whole is not None and len(whole):
-        spans = np.array([(w["start"], w["windows"]) for w in whole], np.int64)
+def covered(repeats: list | None, length: int, window: int) -> np.ndarray:
+    """Which of a document's ``length`` units lie in one of its repeated windows."""
+    edges = np.zeros(length + 1, np.int64)
+    if repeats is not None and len(repeats):
+        spans = np.array([(r["start"], r["windows"]) for r in repeats], np.int64)
         np.add.at(edges, np.minimum(spans[:, 0], length), 1)
-        np.add.at(edges, np.minimum(spans.sum(axis=1) - 1 + texts.window, length), -1)
-    if single is not None and len(single):
-        names = window_names(text, texts)
-        marks = np.array([(s["name"], s["since"]) for s in single], np.int64)
-        marks = marks[np.argsort(marks[:, 0], kind="stable")]
-        spot = np.minimum(np.searchsorted(marks[:, 0], names), len(marks) - 1)
-        hit = np.flatnonzero((marks[spot, 0] == names) & (marks[spot, 1] <= np.arange(len(names))))
-        edges[hit] += 1
-        edges[hit + texts.window] -= 1
+        np.add.at(edges, np.minimum(spans.sum(axis=1) - 1 + window, length), -1)
     return np.cumsum(edges)[:length] > 0

@@ -40,6 +40,8 @@ class _WordNames(dict):
 class WordTexts:
     """Documents as words, separated by ASCII white space."""
 
+    step = 3
+
     def __init__(self, window: int):
         if window < 4:
             raise ValueError("sequences of at least 4 words are compared")
@@ -49,8 +51,11 @@ class WordTexts:
     def __getstate__(self) -> dict:
         return {"window": self.window, "names": _WordNames()}
 
-    def units(self, text: str | None) -> list[bytes]:
-        return (text or "").encode("utf-8", "surrogatepass").split()
+    def units(self, text: str | bytes | None) -> list[bytes]:
+        return (text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")).split()
+
+    def cut(self, units: list[bytes], start: int, end: int) -> bytes:
+        return b" ".join(units[start:end])
 
     def length(self, units: list[bytes]) -> int:
         return len(units)
@@ -109,7 +114,7 @@ def without_repeated_sequences(docs: DataFrame, words: int = 20, keep_first: boo
             rows = []
             for row in frame.itertuples(index=False):
                 units = texts.units(row.text)
-                gone = covered(row.text, row.whole, row.single, len(units), texts)
+                gone = covered(row.repeats, len(units), words)
                 left = [w for w, g in zip(units, gone.tolist(), strict=True) if not g] if gone.any() else units
                 kept = b" ".join(left)
                 digest = hashlib.sha256(kept).hexdigest()
