@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EDGES = ".,;:!?\"'()[]{}*$%&#|"
+MARKS = ".,;:!?\"'()[]{}*$%&#|"
 # A passage is two neighbouring steps, so any run of a step's length lies within one.
 STEP_WORDS = 16
 LATENT_SIZE = 128
@@ -28,29 +29,19 @@ OVERSAMPLING = 16
 SUMMED_ROWS = 256
 
 
-class _Vocabulary(dict):
-    """Word ids by written word; words that no item has get the last id."""
+def normal_words(text: str | None) -> list[str]:
+    """Words of the text without case and punctuation."""
+    text = (text or "").lower()
+    for mark in MARKS:
+        if mark in text:
+            text = text.replace(mark, " ")
+    return text.split()
 
-    def __init__(self, words: dict[str, int]):
-        super().__init__()
-        self.words, self.other = words, len(words)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        found = self.words.get(normal_word(word), self.other)
-        self[word] = found
-        return found
-
-
-def normal_word(word: str) -> str:
-    """``word`` without case and outer punctuation."""
-    return word.strip(EDGES).lower()
-
-
-def word_ids(text: str | None, vocabulary: _Vocabulary) -> np.ndarray:
-    """Ids of all words of the text that are more than punctuation."""
-    return np.fromiter(map(vocabulary.__getitem__, (text or "").split()), np.int64)
+def word_ids(text: str | None, vocabulary: dict[str, int]) -> np.ndarray:
+    """Ids of all words of the text; words that no item has get the id behind the last."""
+    words = normal_words(text)
+    return np.fromiter(map(vocabulary.get, words, repeat(len(vocabulary))), np.int64, len(words))
 
 
 def passage_starts(count: int) -> np.ndarray:
@@ -67,10 +58,10 @@ def summed(docs: DataFrame, vocabulary: dict[str, int], width: int, add) -> np.n
     """
 
     def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, known = np.zeros((len(vocabulary) + 1, width)), _Vocabulary(vocabulary)
+        total = np.zeros((len(vocabulary) + 1, width))
         for frame in frames:
             for text in frame["text"]:
-                add(total, word_ids(text, known))
+                add(total, word_ids(text, vocabulary))
         blocks = range(0, len(total), SUMMED_ROWS)
         yield pd.DataFrame({"block": list(blocks), "part": [total[b : b + SUMMED_ROWS].tobytes() for b in blocks]})
 
@@ -105,7 +96,7 @@ class PassageSpace:
 
 def fit_passage_space(docs: DataFrame, items: pd.DataFrame, answer_words: int) -> PassageSpace:
     """Decompose the TF-IDF matrix of the items' passages and place the items in its latent space."""
-    texts = [[w for w in map(normal_word, t.split()) if w] for t in items["text"]]
+    texts = [normal_words(t) for t in items["text"]]
     vocabulary = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}))}
     other = len(vocabulary)
 
@@ -146,7 +137,7 @@ def fit_passage_space(docs: DataFrame, items: pd.DataFrame, answer_words: int) -
     placed = np.array([projection[w].sum(axis=0) for w in words])
     given = items["answer"] if "answer" in items else [None] * len(items)
     answers = [
-        [vocabulary.get(normal_word(w), other) for w in a.split()] if isinstance(a, str) and a.strip() else w[-answer_words:]
+        [vocabulary.get(w, other) for w in normal_words(a)] if isinstance(a, str) and a.strip() else w[-answer_words:]
         for a, w in zip(given, words, strict=True)
     ]
     return PassageSpace(vocabulary, projection, placed, items["item_id"].tolist(), words, answers)
@@ -216,7 +207,7 @@ def _block_matches(
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         space = shared.value
-        known = _Vocabulary(space.vocabulary)
+        other = len(space.vocabulary)
         scale = np.linalg.norm(space.items, axis=1)
         directions = (space.items / np.maximum(scale, 1e-12)[:, None]).T
         places = []
@@ -228,22 +219,29 @@ def _block_matches(
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                ids = word_ids(text, known)
+                ids = word_ids(text, space.vocabulary)
                 starts = passage_starts(len(ids))
-                if not len(starts):
+                known = np.flatnonzero(ids != other)
+                if not len(known):
                     continue
-                steps = np.add.reduceat(space.projection[ids], np.arange(0, len(ids), STEP_WORDS), axis=0)
-                passages = steps[: len(starts)].copy()
-                passages[: len(steps) - 1] += steps[1 : len(starts) + 1]
+                step = known // STEP_WORDS
+                first = np.flatnonzero(np.diff(step, prepend=-1))
+                steps = np.zeros((len(starts) + 1, space.items.shape[1]), np.float32)
+                steps[step[first]] = np.add.reduceat(space.projection[ids[known]], first, axis=0)
+                passages = steps[:-1] + steps[1:]
+                # A passage shorter than what it has to reach in any direction is no candidate.
+                length = np.linalg.norm(passages, axis=1)
+                far = np.flatnonzero(length >= least_part * scale.min())
+                passages, starts, length = passages[far], starts[far], length[far]
                 toward = passages @ directions
-                close = toward >= least_cosine * np.maximum(np.linalg.norm(passages, axis=1), 1e-12)[:, None]
+                close = toward >= least_cosine * length[:, None]
                 best: dict[int, float] = {}
                 for passage, item in np.argwhere(close & (toward >= least_part * scale)).tolist():
-                    length = len(space.item_words[item])
+                    size = len(space.item_words[item])
                     low = starts[passage]
                     # An item longer than a step may run on behind the passage or start before it.
-                    words = ids[max(0, low - length) : low + 2 * STEP_WORDS + length].tolist()
-                    share = common_subsequence(words, places[item], length) / length
+                    words = ids[max(0, low - size) : low + 2 * STEP_WORDS + size].tolist()
+                    share = common_subsequence(words, places[item], size) / size
                     if share >= strong_share or share >= weak_share and holds_run(words, space.answers[item]):
                         best[item] = max(share, best.get(item, 0))
                 rows += [(doc_id, space.item_ids[i], s) for i, s in best.items()]

@@ -74,26 +74,42 @@ def segment_masks(max_bits: int) -> list[int]:
     return [(1 << high) - (1 << low) for low, high in zip(bounds, bounds[1:], strict=False)]
 
 
+def _signed(bits: int) -> int:
+    return bits - (1 << FINGERPRINT_BITS) if bits >> (FINGERPRINT_BITS - 1) else bits
+
+
 def signatures(mark: Column, max_bits: int) -> Column:
-    """Every deletion variant of ``mark``: (segment and blanked bit, remaining bits)."""
+    """Every deletion variant of ``mark``: the blanked bit and the remaining bits of its segment."""
     variants = []
     for mask in segment_masks(max_bits):
-        for bit in range(FINGERPRINT_BITS):
-            if mask >> bit & 1:
-                kept = mask & ~(1 << bit)
-                signed = kept - (1 << 64) if kept >> 63 else kept
-                variants.append(F.struct(F.lit(bit).alias("blank"), mark.bitwiseAND(F.lit(signed)).alias("rest")))
+        for bit in (1 << i for i in range(FINGERPRINT_BITS) if mask >> i & 1):
+            rest = mark.bitwiseAND(F.lit(_signed(mask & ~bit)))
+            variants.append(F.struct(F.lit(_signed(bit)).alias("blank"), rest.alias("rest")))
     return F.array(*variants)
 
 
+def meeting_bit(difference: Column, max_bits: int) -> Column:
+    """The blanked bit of the one signature by which a pair is reported.
+
+    A pair shares many signatures: it counts at the first segment with at
+    most one differing bit, with that bit blanked or else the lowest.
+    """
+    choices = []
+    for mask in segment_masks(max_bits):
+        part = difference.bitwiseAND(F.lit(_signed(mask)))
+        choices.append(F.when(F.bit_count(part) <= 1, F.when(part == 0, F.lit(_signed(mask & -mask))).otherwise(part)))
+    return F.coalesce(*choices)
+
+
 def fingerprint_links(marks: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct fingerprints at most ``max_bits`` bits apart."""
+    """Pairs ``a`` < ``b`` of distinct fingerprints at most ``max_bits`` bits apart, each once."""
     index = marks.select("fingerprint", F.explode(signatures(F.col("fingerprint"), max_bits)).alias("s"))
     left = index.select(F.col("fingerprint").alias("a"), "s.blank", "s.rest")
     right = index.select(F.col("fingerprint").alias("b"), "s.blank", "s.rest")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    difference = F.col("a").bitwiseXOR(F.col("b"))
+    near = (F.col("a") < F.col("b")) & (F.bit_count(difference) <= max_bits)
     same = (left["blank"] == right["blank"]) & (left["rest"] == right["rest"])
-    return left.join(right, same & near).select("a", "b").distinct()
+    return left.join(right, same & near & (left["blank"] == meeting_bit(difference, max_bits))).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
