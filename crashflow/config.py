@@ -2,8 +2,10 @@
 
 Jobs write layer tables, run folders and stream checkpoints under the
 shared folder named by ``spark.checkpoint.dir``, which on a cluster must be
-a distributed file system every executor can reach.  Each call takes a new
-folder, so no job ever removes or overwrites files it did not make.
+a distributed file system every executor can reach.  Layers have one
+fixed folder each, in which every run adds a folder of its own; other work
+takes a new folder per call.  No job ever removes or overwrites files it did
+not make.
 """
 
 from __future__ import annotations
@@ -23,6 +25,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def layer_root(spark: SparkSession, name: str) -> str:
+    """The one folder in which all runs of layer ``name`` are published."""
+    return f"{checkpoint_root(spark)}/crashflow/layers/{name}"
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/crashflow/{name}/{uuid.uuid4().hex}"

@@ -27,6 +27,16 @@ def json_text(col: Column | str) -> Column:
     return F.to_json(c, _JSON_OPTIONS)
 
 
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value.
+
+    The parser stops behind the first value it finds.  Put into a list and
+    into an object, text with anything behind its value fails one of them.
+    """
+    held = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
+    return held[0].isNotNull() & held[1].isNotNull()
+
+
 def parse_json_text(col: Column | str, schema: DataType) -> Column:
     """Parse JSON text into ``schema``; malformed text fails the query.
 
@@ -36,7 +46,7 @@ def parse_json_text(col: Column | str, schema: DataType) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     trimmed = F.trim(c)
     return F.when(c.isNull() | trimmed.isin("null", "NaN"), F.lit(None).cast(schema)).otherwise(
-        F.from_json(c, schema, {"mode": "FAILFAST"})
+        F.from_json(F.when(is_json(c), c).otherwise(F.raise_error(F.concat(F.lit("malformed JSON text: "), c))), schema, {"mode": "FAILFAST"})
     )
 
 

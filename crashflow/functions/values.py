@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 
 # Local date-time as the feed writes it: yyyy-MM-dd HH:mm:ss, or without seconds.
-_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::(\d{2}))?$"
+_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::([0-5]\d))?\z"
 
 # A plain decimal number, optionally signed, as longitude text must be.
 _DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashflow.config import new_work_dir
+from crashflow.config import layer_root, new_work_dir
 from crashflow.operators.checks import column_profile, dangling_keys, null_rejections
 from crashflow.operators.publish import RunStore, replace_table
 from crashflow.operators.versions import latest_version_summary, latest_versions
@@ -44,11 +44,11 @@ def staging_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_ods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the ODS; returns the published rows."""
     ods = wh.ods_text(wh.build_ods(staging_rows(spark, tables_dir)))
-    return replace_table(spark, new_work_dir(spark, "ods"), "ods", ods)
+    return replace_table(spark, layer_root(spark, "ods"), "ods", ods)
 
 
 def _published_star(spark: SparkSession, tables_dir: str) -> tuple[RunStore, str, DataFrame, DataFrame]:
-    store = RunStore(spark, new_work_dir(spark, "star"))
+    store = RunStore(spark, layer_root(spark, "star"))
     run_id = store.new_run()
     dim, fact = publish_star(store, run_id, wh.build_ods(staging_rows(spark, tables_dir)))
     return store, run_id, dim, fact
@@ -87,7 +87,7 @@ def export_staging_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     With ``crashflow.export.jdbc.url`` set, the table is written to that
     database through JDBC; the published Parquet copy is always written.
     """
-    out = replace_table(spark, new_work_dir(spark, "staging_text"), "staging_text", wh.export_text(staging_rows(spark, tables_dir)))
+    out = replace_table(spark, layer_root(spark, "staging_text"), "staging_text", wh.export_text(staging_rows(spark, tables_dir)))
     url = spark.conf.get(JDBC_URL_SETTING, None)
     if url:
         write_relational(out, url, spark.conf.get(JDBC_TABLE_SETTING, "staging_accidents"))
@@ -161,7 +161,7 @@ geometry_point_mismatch = _feed_job(an.geometry_point_mismatch, "Geometry and po
 def dashboard_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the dashboard table and replace it whole; returns the published rows."""
     out = an.dashboard_aggregates(accident_feed(spark, tables_dir))
-    return replace_table(spark, new_work_dir(spark, "dashboard"), "dashboard", out)
+    return replace_table(spark, layer_root(spark, "dashboard"), "dashboard", out)
 
 
 # ---------------------------------------------------------------- model
@@ -242,7 +242,7 @@ accident_revisions = _feed_job(fd.accident_revisions, "Severity and casualty cha
 def validate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine rows breaking the feed's basic rules; returns violations per file and rule."""
     feed = accident_feed(spark, tables_dir)
-    replace_table(spark, new_work_dir(spark, "feature_quarantine"), "quarantine", fd.quarantined_features(feed))
+    replace_table(spark, layer_root(spark, "feature_quarantine"), "quarantine", fd.quarantined_features(feed))
     return fd.validate_features(feed)
 
 
@@ -317,7 +317,7 @@ approx_top_models = _feed_job(ap.top_models, "Vehicle models with at least 1% of
 def bad_feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the province-feed lines that are not usable features."""
     bad = pv.bad_lines(feature_lines(spark, tables_dir))
-    return replace_table(spark, new_work_dir(spark, "line_quarantine"), "quarantine", bad)
+    return replace_table(spark, layer_root(spark, "line_quarantine"), "quarantine", bad)
 
 
 def stage_feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashflow.sources.tables import read_log
+
 
 class RunStore:
     """Layer tables under ``root``: ``runs/<run_id>/<table>`` plus ``_commits``."""
@@ -38,7 +40,8 @@ class RunStore:
         With ``bucket_key`` the files are bucketed and sorted by that column
         (one bucket per shuffle partition) and registered in the session
         catalog, so joins and aggregations on the key between tables bucketed
-        alike need no shuffle.  The files stay plain Parquet for other readers.
+        alike need no shuffle.  Rows are dealt by bucket first, so that each
+        bucket is one file.  The files stay plain Parquet for other readers.
         """
         path = self.table_path(run_id, table)
         if bucket_key is None:
@@ -47,7 +50,8 @@ class RunStore:
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         name = "crashflow_" + re.sub(r"[^0-9A-Za-z]", "_", f"{run_id}_{table}")
         (
-            df.write.mode("errorifexists")
+            df.repartition(buckets, bucket_key)
+            .write.mode("errorifexists")
             .bucketBy(buckets, bucket_key)
             .sortBy(bucket_key)
             .option("path", path)
@@ -64,12 +68,7 @@ class RunStore:
 
     def current_run(self) -> str | None:
         """The newest committed run id, or None before the first commit."""
-        try:
-            commits = self.spark.read.schema("run_id string, tables string, committed_at double").json(
-                f"{self.root}/_commits"
-            )
-        except Exception:
-            return None
+        commits = read_log(self.spark, f"{self.root}/_commits", "run_id string, tables string, committed_at double")
         row = commits.agg(F.max("run_id").alias("run_id")).first()
         return row["run_id"] if row else None
 

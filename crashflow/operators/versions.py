@@ -2,7 +2,7 @@
 
 An accident id comes again in a later file when the source revises it, and
 whole files are sometimes delivered twice.  These operators reduce the
-deliveries per id with one hash aggregation on the id, so a repeated id is
+deliveries per id with one aggregation on the id, so a repeated id is
 combined map-side before the shuffle and never collected into one task.
 """
 
@@ -19,13 +19,14 @@ def accident_id() -> Column:
 
 
 def row_fingerprint(*cols: str) -> Column:
-    """A 96-bit fingerprint of whole rows, used to count distinct rows narrowly.
+    """A short fingerprint of whole rows, used to count distinct rows narrowly.
 
-    Combines a 64-bit xxHash and a 32-bit Murmur3 hash of every column,
-    nested values included, so two different versions of one id collide
-    with negligible probability while only a small value is shuffled.
+    It is the MD5 digest of the columns as JSON text that keeps nulls, which
+    tells a null list from an empty one and every field from its neighbours.
+    JSON text cuts timestamps to milliseconds, so ``feed_time`` stays beside it.
     """
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+    digest = F.md5(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})).alias("digest")
+    return F.struct(digest, *[F.col(c) for c in cols if c == "feed_time"])
 
 
 def latest_versions(feed: DataFrame, fields: list[Column] | None = None) -> DataFrame:

@@ -403,9 +403,9 @@ def declared_participants_check(feed: DataFrame) -> DataFrame:
         feed, vehicles=prop("vehicles"), participants=prop("participants"), declared=prop("participants_count")
     )
     in_vehicles = F.aggregate(
-        vehicles_of(), F.lit(0).cast("long"), lambda s, v: s + F.coalesce(F.size(v["participants"]), F.lit(0))
+        vehicles_of(), F.lit(0).cast("long"), lambda s, v: s + F.coalesce(F.array_size(v["participants"]), F.lit(0))
     )
-    listed = in_vehicles + F.coalesce(F.size("participants"), F.lit(0))
+    listed = in_vehicles + F.coalesce(F.array_size("participants"), F.lit(0))
     rows = acc.select("properties_id", F.col("declared"), listed.cast("long").alias("listed"))
     return rows.where(F.col("declared").isNull() | (F.col("declared") != F.col("listed")))
 

@@ -2,8 +2,7 @@
 
 The feed repeats whole rows, revises accidents in later files and delivers
 some accidents late.  These jobs describe and validate the deliveries.
-Per-file tables (one row per landed file) are tiny and are broadcast when
-joined back; everything per row or per id is aggregated on Spark.
+Everything per row or per id is aggregated on Spark.
 """
 
 from __future__ import annotations
@@ -15,14 +14,6 @@ from crashflow.functions.text import json_text
 from crashflow.functions.values import accident_time, is_decimal_text, local_month_index, utc_month_index
 from crashflow.operators.versions import FEATURE_COLUMNS, distinct_rows_with_copies, row_fingerprint
 
-# Files per feed: one per month, so the per-file table is small enough to broadcast.
-MAX_BROADCAST_FILES = 1_000_000
-
-
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most MAX_BROADCAST_FILES rows."""
-    return F.broadcast(df) if rows <= MAX_BROADCAST_FILES else df
-
 
 def _id() -> Column:
     return F.col("properties.id")
@@ -64,12 +55,11 @@ def feed_changes(feed: DataFrame) -> DataFrame:
     """Per landed file: rows, null ids, new, revised and re-delivered ids, repeated rows.
 
     A version is an exact (type, geometry, properties) value, identified by
-    its 96-bit fingerprint so that only narrow keys are shuffled.  An id is
+    its fingerprint so that only narrow keys are shuffled.  An id is
     revised in a file when some version it carries there first appeared in
     that file; files are ordered by landing time, then name.
     """
     files = file_order(feed).persist()
-    n_files = files.count()
     keyed = feed.select(
         "feed_file",
         _id().alias("id"),
@@ -83,7 +73,7 @@ def feed_changes(feed: DataFrame) -> DataFrame:
     distinct_per_file = (
         keyed.select("feed_file", "row_fp").distinct().groupBy("feed_file").agg(F.count(F.lit(1)).cast("long").alias("distinct_rows"))
     )
-    rows = keyed.where(F.col("id").isNotNull()).join(_small(files, n_files), "feed_file").select(
+    rows = keyed.where(F.col("id").isNotNull()).join(files, "feed_file").select(
         "id", "feed_file", "file_time", "version"
     )
     # Where each version of an id first appeared.
@@ -209,8 +199,7 @@ def accident_revisions(feed: DataFrame) -> DataFrame:
     id's files holds at most one narrow row per file.
     """
     version = F.struct(
-        F.hash("properties").alias("h2"),
-        F.xxhash64("properties").alias("h1"),
+        row_fingerprint("properties").alias("fp"),
         F.col("properties.severity").alias("severity"),
         F.col("properties.dead_count").alias("dead"),
         F.col("properties.injured_count").alias("injured"),
@@ -231,7 +220,7 @@ def accident_revisions(feed: DataFrame) -> DataFrame:
     )
     changed = with_prev.where(
         F.col("prev_feed_file").isNotNull()
-        & ((F.col("p.h1") != F.col("prev.h1")) | (F.col("p.h2") != F.col("prev.h2")))
+        & (F.col("p.fp") != F.col("prev.fp"))
     )
     return changed.select(
         "properties_id",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashflow.functions.text import is_json
 from crashflow.functions.values import sum_or_zero
 from crashflow.plans.warehouse import flatten_features
 from crashflow.schemas import FEATURE
@@ -24,18 +25,20 @@ def _text() -> Column:
     return F.regexp_replace(F.col("line"), "\r$", "")
 
 
-def line_reason(v: Column) -> Column:
-    """Why a line is not a usable feature, or NULL for a good line; ``v`` is the parsed line."""
+def line_reason(parsed: Column) -> Column:
+    """Why a line is not a usable feature, or NULL for a good line.
+
+    ``parsed`` holds the line's value ``v`` and whether the line is ``json``.
+    """
+    v = parsed["v"]
     text = _text()
-    trimmed = F.trim(text)
     kind = F.schema_of_variant(v)
     id_kind = F.schema_of_variant(F.variant_get(v, "$.properties.id", "variant"))
     is_object = kind.startswith("OBJECT")
-    truncated = (is_object & ~trimmed.endswith("}")) | (kind.startswith("ARRAY") & ~trimmed.endswith("]"))
     return (
         F.when(text.rlike(r"^\s*$"), F.lit("empty"))
-        .when(v.isNotNull() & (kind == "VOID"), F.lit("null"))
-        .when(v.isNull() | truncated, F.lit("malformed"))
+        .when(v.isNull() | ~parsed["json"], F.lit("malformed"))
+        .when(kind == "VOID", F.lit("null"))
         .when(~is_object, F.lit("not_object"))
         .when(id_kind.isNull() | ~id_kind.isin(*_INTEGER_TYPES), F.lit("no_id"))
     )
@@ -47,7 +50,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     The parsed value is bound once through a lambda, so each line is parsed
     once even where the optimizer inlines the reason into a filter.
     """
-    reason = F.get(F.transform(F.array(F.try_parse_json(_text())), line_reason), 0)
+    # A repeated key is valid JSON; the parser rejects it unless told otherwise.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = F.struct(F.try_parse_json(_text()).alias("v"), is_json(_text()).alias("json"))
+    reason = F.get(F.transform(F.array(parsed), line_reason), 0)
     return lines.withColumn("reason", reason)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,32 +11,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A JSON log that jobs append to; empty before its first record.
 
-    Parquet splits by row group, so a small file with one or two row groups
-    is scanned by one or two tasks, and the nested decoding and parsing
-    that follow would run on as few cores.  Such inputs are redistributed
-    round-robin to the default parallelism.  Large inputs already have more
-    splits than cores and are left as they are, with no extra shuffle.
+    Only a missing folder counts as empty.  Any other failure to read it is
+    raised, since going on without the log would lose what it records.
     """
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) plan their own scans.
-        return df
-    return df.repartition(cores) if splits < cores else df
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def accident_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered city-feed features: feed_file, feed_time, type, geometry, properties."""
-    return spread(read_table(spark, tables_dir, "accident_features"))
+    return read_table(spark, tables_dir, "accident_features")
 
 
 def feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines of the province feed: feed_file, line_no, line."""
-    return spread(read_table(spark, tables_dir, "feature_lines"))
+    return read_table(spark, tables_dir, "feature_lines")
 
 
 def road_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
