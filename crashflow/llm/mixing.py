@@ -52,7 +52,7 @@ def apportion(parties: DataFrame, group: list[str], key: str, weight: str, seats
     share = F.col(seats) * F.col(weight) / F.col("_sum")
     slack = F.col("_parties") * F.col(weight) / F.col("_sum") / 2 + 0.5
     bounded = (
-        parties.withColumns({"_sum": F.sum(weight).over(within), "_parties": F.count("*").over(within)})
+        parties.withColumns({"_sum": F.nullif(F.sum(weight).over(within), F.lit(0)), "_parties": F.count("*").over(within)})
         .withColumn("_sure", F.when(F.col("_sum") > 0, F.greatest(F.lit(0), F.ceil(share - slack))).otherwise(0).cast("long"))
         .withColumn("_most", F.when(F.col(weight) > 0, F.greatest(F.col("_sure"), F.floor(share + slack))).otherwise(0).cast("long"))
         .withColumn("_left", F.col(seats) - F.sum("_sure").over(within))
@@ -113,7 +113,7 @@ def mix_sources(
     parties = lines.join(F.broadcast(planned), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     plan = stored(apportion(parties, ["source"], "shard", "line", "rest"), "mix-plan")
 
-    first = F.pmod(F.xxhash64(F.lit(seed), F.col("source"), F.col("shard")), F.ceil(F.col("line") / block_words))
+    first = F.pmod(F.xxhash64(F.lit(seed), F.col("source"), F.col("shard")), F.greatest(F.lit(1), F.ceil(F.col("line") / block_words)))
     dealt = sized.join(
         plan.select(
             F.col("source").alias("s"), F.col("shard").alias("k"), "source_size", "target", "passes", "line",

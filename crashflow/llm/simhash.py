@@ -128,6 +128,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     placed = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
-    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(names, "component").select("fingerprint", "component_id")
+    names = stored(placed.groupBy("component").agg(F.min("first_id").alias("component_id")), "group-names")
+    named = stored(placed.join(names, "component").select("fingerprint", "component_id"), "named-fingerprints")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
