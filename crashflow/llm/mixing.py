@@ -81,7 +81,8 @@ def mix_sources(
     budget: float = 1.5,
     most_repeats: int = 2,
     block_words: int = 8,
-    shards: int = 256,
+    least_shards: int = 256,
+    shard_documents: int = 100_000,
     seed: int = 17,
 ) -> DataFrame:
     """How many words a weighted mix takes from each document.
@@ -93,9 +94,13 @@ def mix_sources(
     ``most_repeats`` times ``size``.  A null source is a source of its own;
     null and empty texts have no words and give none.  Equal rows are
     separate documents.  An empty table gives an empty result.
+
+    A shard's documents are lined up in one task, so the number of shards
+    grows with the documents: about ``shard_documents`` of them share one.
     """
-    shard = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(shards)).cast("int")
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), shard.alias("shard")), "sizes")
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    shards = max(least_shards, -(-sizes.count() // shard_documents))
+    sized = sizes.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(shards)).cast("int"))
     lines = sized.groupBy("source", "shard").agg(F.sum("size").alias("line"))
     sources = lines.groupBy("source").agg(F.sum("line").alias("source_size"))
     weighted = cycled_weights(sources, cycle)

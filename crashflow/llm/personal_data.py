@@ -206,7 +206,8 @@ def find_spans(texts: list[str | None], model: SpanModel) -> tuple[list[list[Spa
     base = [pattern_spans(t) for t in texts]
     every = []
     for known, more in zip(base, model_spans(texts, model), strict=True):
-        new = [s for s in more if not any(s[1] < b and a < s[2] for _, a, b in known)]
+        taken = {place for _, a, b in known for place in range(a, b)}
+        new = [s for s in more if taken.isdisjoint(range(s[1], s[2]))]
         every.append(sorted({*known, *new}))
     return base, every
 
