@@ -17,6 +17,7 @@ from crashflow.operators.publish import RunStore, replace_table
 from crashflow.operators.versions import latest_version_summary, latest_versions
 from crashflow.plans import analytics as an
 from crashflow.plans import approx as ap
+from crashflow.plans import history as hs
 from crashflow.plans import province as pv
 from crashflow.plans import sites as st
 from crashflow.plans import feeds as fd
@@ -26,7 +27,7 @@ from crashflow.plans import warehouse as wh
 from crashflow.plans.refresh import publish_star
 from crashflow.schemas import FACT_COLUMNS, ODS_CHECKED_COLUMNS
 from crashflow.sources.relational import JDBC_TABLE_SETTING, JDBC_URL_SETTING, write_relational
-from crashflow.sources.tables import accident_feed, feature_lines, road_sites
+from crashflow.sources.tables import accident_feed, feature_lines, road_sites, site_history
 
 # ---------------------------------------------------------------- layers
 
@@ -61,6 +62,21 @@ def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dim
 
 
+def create_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load dimension and fact as declared; returns every column as stored, with its rows and values."""
+    store, run_id, dim, fact = _published_star(spark, tables_dir)
+    store.commit(run_id, ["dimension", "fact"])
+    columns = [column_profile(t).withColumn("table_name", F.lit(name)) for name, t in (("dimension", dim), ("fact", fact))]
+    return columns[0].union(columns[1]).select(
+        "table_name", "position", "column_name", F.col("data_type").alias("column_type"), F.col("rows").alias("row_count"), "non_null"
+    )
+
+
+def accident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the history of all accidents and replace it whole; returns the published rows."""
+    return replace_table(spark, layer_root(spark, "history"), "accident_history", hs.accident_history(accident_feed(spark, tables_dir)))
+
+
 def build_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the star, then the mart joined from it; returns the mart."""
     store, run_id, dim, fact = _published_star(spark, tables_dir)
@@ -152,6 +168,7 @@ top_addresses_per_region = _feed_job(an.top_addresses_per_region, "Top five addr
 hotspot_cells = _feed_job(an.hotspot_cells, "Accidents per 0.01-degree cell.")
 region_severity_rank = _feed_job(an.region_severity_rank, "Districts ranked by fatal share.")
 rolling_region_counts = _feed_job(an.rolling_region_counts, "Monthly and trailing-year accidents per district.")
+region_month_severity_share = _feed_job(an.region_month_severity_share, "Months whose fatal share stands out per district.")
 year_over_year_region = _feed_job(an.year_over_year_region, "District accidents and deaths against the year before.")
 vehicle_count_severity = _feed_job(an.vehicle_count_severity, "Accidents by number of vehicles and severity.")
 declared_participants_check = _feed_job(an.declared_participants_check, "Declared against listed participants.")
@@ -218,6 +235,12 @@ def severity_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.confusion
 
 
+def severity_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of test rows with each severity label, by deciles of its predicted probability."""
+    result, _, _ = train_severity_model(spark, tables_dir)
+    return md.calibration(result)
+
+
 def severity_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercepts and per-feature weights of the fitted model per label."""
     result, _, _ = train_severity_model(spark, tables_dir)
@@ -299,6 +322,11 @@ camera_coverage_share = _feed_sites(st.camera_coverage_share, "Share of accident
 camera_before_after = _feed_sites(st.camera_before_after, "Accidents near camera sites before and after installation.")
 
 
+def camera_sites_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents near each site before and after every change of its signs, per year."""
+    return st.camera_sites_history(accident_feed(spark, tables_dir), road_sites(spark, tables_dir), site_history(spark, tables_dir))
+
+
 def validate_road_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated, conflicting or incomplete road-site rows."""
     return st.validate_road_sites(road_sites(spark, tables_dir))

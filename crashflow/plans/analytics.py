@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashflow.functions.values import count_if, fatal, month_text, sum_or_zero
+from crashflow.functions.values import count_if, fatal, local_month_index, month_text, sum_or_zero
 from crashflow.operators.topk import top_k_per_group
 from crashflow.plans.accidents import (
     current,
@@ -288,6 +288,30 @@ def _dense_grid(counts: DataFrame, key: str, step: str, lo: int, hi: int) -> Dat
     )
 
 
+def region_month_severity_share(feed: DataFrame) -> DataFrame:
+    """Share of fatal accidents per district and month against the twelve months before.
+
+    ``z`` compares the two shares as proportions of independent samples;
+    ``stands_out`` marks months that differ at the 1% level.
+    """
+    acc = current(feed, t=time_field(), region=prop("region"), dead=prop("dead_count")).where(F.col("t").isNotNull())
+    counts = acc.groupBy("region", month_text(F.col("t")).alias("month"), local_month_index(F.col("t")).alias("_m")).agg(
+        F.count(F.lit(1)).cast("long").alias("accidents"), count_if(fatal(F.col("dead"))).alias("fatal")
+    )
+    year_before = Window.partitionBy("region").orderBy("_m").rangeBetween(-12, -1)
+    based = counts.withColumns(
+        {f"base_{c}": F.coalesce(F.sum(c).over(year_before), F.lit(0)).cast("long") for c in ("accidents", "fatal")}
+    )
+    base = F.nullif(F.col("base_accidents"), F.lit(0))
+    pooled = (F.col("fatal") + F.col("base_fatal")) / (F.col("accidents") + F.col("base_accidents"))
+    spread = F.sqrt(pooled * (1 - pooled) * (1 / F.col("accidents") + 1 / base))
+    shares = based.withColumns({"share": F.col("fatal") / F.col("accidents"), "base_share": F.col("base_fatal") / base})
+    return shares.withColumn("z", (F.col("share") - F.col("base_share")) / F.nullif(spread, F.lit(0.0))).select(
+        "region", "month", "accidents", "fatal", "share", "base_accidents", "base_fatal", "base_share", "z",
+        F.coalesce(F.abs("z") > 2.576, F.lit(False)).alias("stands_out"),
+    )
+
+
 def category_trend(feed: DataFrame) -> DataFrame:
     """Accidents per accident type and year, with the change from the year before."""
     acc = current(feed, t=time_field(), category=prop("category")).where(F.col("t").isNotNull())

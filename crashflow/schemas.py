@@ -197,6 +197,13 @@ DIMENSION_COLUMNS = [
 
 FACT_COLUMNS = ["dtp_id", "properties_id", "years_of_driving_experience", "properties_participants_count"]
 
+# Declared types of the star's tables; a load with other columns or types fails.
+DIMENSION_NUMBERS = {"dim_id", "properties_id", "year_car"}
+DIMENSION = T.StructType(
+    [T.StructField(c, T.LongType() if c in DIMENSION_NUMBERS else T.StringType()) for c in DIMENSION_COLUMNS]
+)
+FACT = T.StructType([T.StructField(c, T.LongType()) for c in FACT_COLUMNS])
+
 MART_COLUMNS = DIMENSION_COLUMNS[2:] + FACT_COLUMNS[2:]
 
 # Model input: the label and the text and numeric features of the mart.

@@ -38,3 +38,8 @@ def feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def road_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Road sites with their signs and cameras."""
     return read_table(spark, tables_dir, "camera_sites")
+
+
+def site_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The signs of road sites over time: one row per recorded state."""
+    return read_table(spark, tables_dir, "site_history")

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 
-def duck(scale_dir: str, tables=("accident_features", "camera_sites", "feature_lines")):
+def duck(scale_dir: str, tables=("accident_features", "camera_sites", "site_history", "feature_lines")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:

@@ -27,3 +27,18 @@ def test_model_results_laws(spark):
     assert {r["predicted_severity"] for r in predicted.select("predicted_severity").distinct().collect()} <= set(result.labels)
     coefficients = md.coefficients(spark, result.model, result.labels)
     assert coefficients.count() == len(result.labels) * (len(md.FEATURES) + 1)
+    check_calibration(result, math.ceil(0.2 * n))
+
+
+def check_calibration(result, n_test):
+    bands = {}
+    for r in md.calibration(result).orderBy("label", "decile").collect():
+        bands.setdefault(r["label"], []).append(r)
+    assert set(bands) == set(result.labels)
+    assert sum(r["with_label"] for rows in bands.values() for r in rows) == n_test
+    for rows in bands.values():
+        sizes = [r["test_rows"] for r in rows]
+        assert [r["decile"] for r in rows] == list(range(1, len(rows) + 1)) and sum(sizes) == n_test
+        assert sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[-1] <= 1
+        means = [r["mean_probability"] for r in rows]
+        assert means == sorted(means) and 0 <= means[0] and means[-1] <= 1

@@ -10,13 +10,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from crashflow.operators.checks import KeyViolation
+from crashflow.operators.checks import KeyViolation, SchemaViolation, conformed
 from crashflow.operators.publish import RunStore
 from crashflow.plans import model as md
+from crashflow.plans import history as hs
 from crashflow.plans import province as pv
 from crashflow.plans import warehouse as wh
 from crashflow.plans.refresh import publish_star
-from crashflow.schemas import FEED, MART_COLUMNS, STAGING_COLUMNS
+from crashflow.schemas import FACT, FEED, MART_COLUMNS, STAGING_COLUMNS
 
 T0 = dt.datetime(2020, 3, 5, 6, 0)
 
@@ -128,6 +129,26 @@ def test_star_rejects_repeated_keys_and_keeps_previous_run(spark, feed, tmp_path
     assert store.read("dimension").count() == 10
 
 
+def test_star_rows_must_fit_their_declaration(spark):
+    rows = spark.range(2).select("id", *[F.lit(1).alias(c) for c in FACT.names[1:]]).withColumnRenamed("id", FACT.names[0])
+    assert dict(conformed(rows.select(*reversed(rows.columns)), FACT).dtypes) == dict.fromkeys(FACT.names, "bigint")
+    for bad in (rows.withColumn("properties_id", F.lit("1")), rows.drop("properties_id"), rows.withColumn("more", F.lit(1))):
+        with pytest.raises(SchemaViolation):
+            conformed(bad, FACT)
+
+
+def test_history_keeps_each_state_with_its_time(spark):
+    def landed(day, i, **changes):
+        _, _, *feature = accident(i, **changes)
+        return (f"accidents/{day}.geojson", dt.datetime(2020, 4, day), *feature)
+
+    rows = [landed(1, 1), landed(2, 1), landed(2, 1), landed(3, 1, dead_count=1), landed(4, 1), landed(5, 1, weather=None), landed(6, 1, weather=[])]
+    rows += [landed(3, 2), landed(9, None)]
+    history = hs.accident_history(spark.createDataFrame(rows, FEED))
+    got = sorted((r["properties_id"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day) for r in history.collect())
+    assert got == [(1, 1, 3), (1, 3, 4), (1, 4, 5), (1, 5, 6), (1, 6, None), (2, 3, None)]
+
+
 def test_bad_integer_text_fails_the_star(spark, feed, tmp_path):
     ods = wh.build_ods(wh.stage_accidents(feed)).withColumn("year", F.lit("2010.0"))
     with pytest.raises(Exception):
