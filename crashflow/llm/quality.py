@@ -108,12 +108,21 @@ def training_rows(docs: DataFrame, ratings: DataFrame, rows_per_grade: int) -> p
         for frame in frames:
             rows = [text_features(t) for t in frame["text"]]
             yield pd.DataFrame(
-                {"doc_id": frame["doc_id"], "grade": frame["grade"], "features": [r[0] for r in rows], "amounts": [r[1] for r in rows]}
+                {
+                    "doc_id": frame["doc_id"],
+                    "grade": frame["grade"],
+                    "features": [np.array(r[0], np.int64).tobytes() for r in rows],
+                    "amounts": [np.array(r[1], np.float32).tobytes() for r in rows],
+                }
             )
 
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    found = texts.mapInPandas(extract, "doc_id long, grade int, features array<long>, amounts array<float>")
-    return found.toPandas().sort_values("doc_id", ignore_index=True)
+    found = texts.mapInPandas(extract, "doc_id long, grade int, features binary, amounts binary")
+    table = found.toPandas().sort_values("doc_id", ignore_index=True)
+    # Lists of numbers travel to the driver as bytes, which it reads at once.
+    for name, kind in (("features", np.int64), ("amounts", np.float32)):
+        table[name] = [np.frombuffer(values, kind) for values in table[name]]
+    return table
 
 
 def fit_grades(rows: pd.DataFrame, least_documents: int = 8, penalty: float = 3e-4, steps: int = 400) -> GradeModel:
