@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a Spark session and the folder of delivered tables.
 
-The folder holds ``accident_features``, ``feature_lines`` and
-``camera_sites`` as Parquet.  Jobs that publish a table write it under the
+The folder holds ``accident_features``, ``feature_lines``, ``camera_sites``
+and ``site_history`` as Parquet.  Jobs that publish a table write it under the
 session's ``spark.checkpoint.dir`` in a fresh folder and return what they
 wrote; the others return a lazy DataFrame.
 """
