@@ -136,3 +136,20 @@ def test_unbounded_nearest_equals_brute_force(spark):
     back = {r["site_id"]: r["nearest_m"] for r in nearest_point(s_df, p_df, "pid").collect()}
     for sid, s_lat, s_lon in sites:
         assert back[sid] == pytest.approx(min(haversine_m_py(lat, lon, s_lat, s_lon) for _, lat, lon in pts))
+
+
+def test_nearest_around_the_globe(spark):
+    rnd = random.Random(5)
+    pts = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(120)]
+    pts += [(900, 90.0, 0.0), (901, -90.0, 10.0), (902, 0.0, 180.0), (903, 0.0, -180.0), (904, 10.0, 179.9999)]
+    sites = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(40)]
+    sites += [(50, 0.0, -179.99), (51, 0.0, -179.99), (52, 89.9, 170.0), (53, -90.0, 0.0)]
+    p_df = spark.createDataFrame(pts, "pid long, lat double, long double")
+    s_df = spark.createDataFrame(sites, "site_id long, lat double, long double")
+    got = {r["pid"]: r for r in nearest_site(p_df, s_df).collect()}
+    for pid, lat, lon in pts:
+        d, _ = min((haversine_m_py(lat, lon, s_lat, s_lon), s) for s, s_lat, s_lon in sites)
+        assert got[pid]["distance_m"] == pytest.approx(d, abs=0.01)
+    assert got[902]["nearest_site_id"] == got[903]["nearest_site_id"] == 50
+    assert nearest_site(p_df, s_df.limit(0)).count() == 0
+    assert nearest_point(s_df, p_df.limit(0), "pid").where("nearest_m is null").count() == len(sites)
