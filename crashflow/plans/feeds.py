@@ -46,36 +46,26 @@ def unique_check(feed: DataFrame) -> DataFrame:
     return per_id.where((F.col("rows") > 1) | F.col("properties_id").isNull())
 
 
-def file_order(feed: DataFrame) -> DataFrame:
-    """One row per landed file: feed_file and its landing time (least feed_time)."""
-    return feed.groupBy("feed_file").agg(F.min("feed_time").alias("file_time"))
-
-
 def feed_changes(feed: DataFrame) -> DataFrame:
     """Per landed file: rows, null ids, new, revised and re-delivered ids, repeated rows.
 
     A version is an exact (type, geometry, properties) value, identified by
-    its fingerprint so that only narrow keys are shuffled.  An id is
+    its fingerprint.  The feed is read once into narrow rows, one for each
+    distinct delivered row, from which everything is counted.  An id is
     revised in a file when some version it carries there first appeared in
     that file; files are ordered by landing time, then name.
     """
-    files = file_order(feed).persist()
-    keyed = feed.select(
-        "feed_file",
-        _id().alias("id"),
-        row_fingerprint("feed_file", "feed_time", *FEATURE_COLUMNS).alias("row_fp"),
-        row_fingerprint(*FEATURE_COLUMNS).alias("version"),
-    )
-    per_file_rows = keyed.groupBy("feed_file").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count(F.when(F.col("id").isNull(), 1)).cast("long").alias("null_id_rows"),
-    )
-    distinct_per_file = (
-        keyed.select("feed_file", "row_fp").distinct().groupBy("feed_file").agg(F.count(F.lit(1)).cast("long").alias("distinct_rows"))
+    version = row_fingerprint(*FEATURE_COLUMNS)["digest"]
+    delivered = (
+        feed.groupBy("feed_file", "feed_time", _id().alias("id"), version.alias("version")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     )
-    rows = keyed.where(F.col("id").isNotNull()).join(files, "feed_file").select(
-        "id", "feed_file", "file_time", "version"
+    files = delivered.groupBy("feed_file").agg(
+        F.min("feed_time").alias("file_time"),
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).alias("null_id_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
     )
+    rows = delivered.where(F.col("id").isNotNull()).join(files.select("feed_file", "file_time"), "feed_file")
     # Where each version of an id first appeared.
     first_seen = rows.groupBy("id", "version").agg(F.min(F.struct("file_time", "feed_file")).alias("first"))
     new_version_files = first_seen.select("id", F.col("first.feed_file").alias("feed_file")).distinct().withColumn(
@@ -101,9 +91,7 @@ def feed_changes(feed: DataFrame) -> DataFrame:
     new_ids = F.coalesce("new_ids", F.lit(0))
     revised = F.coalesce("revised_ids", F.lit(0))
     return (
-        files.join(per_file_rows, "feed_file")
-        .join(distinct_per_file, "feed_file")
-        .join(per_file_ids, "feed_file", "left")
+        files.join(per_file_ids, "feed_file", "left")
         .select(
             "feed_file",
             F.col("file_time").alias("feed_time"),
