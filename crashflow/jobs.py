@@ -87,8 +87,7 @@ def build_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_with_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart rows with properties_id kept, as the model jobs need them."""
-    dim, fact = wh.star_candidates(wh.build_ods(staging_rows(spark, tables_dir)))
-    return wh.build_mart(dim, fact, keep_key=True)
+    return wh.keyed_mart(wh.build_ods(staging_rows(spark, tables_dir)))
 
 
 def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,34 +125,37 @@ def ods_text(ods: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- star
 
 
+def star_values(ods: DataFrame) -> DataFrame:
+    """The values of dimension and fact, one row per ODS row.
+
+    Integer text that is not a plain integer fails the query.
+    """
+    return ods.select(
+        "properties_id",
+        "properties_light",
+        "properties_region",
+        array_text("properties_weather").alias("properties_weather"),
+        "properties_category",
+        "properties_severity",
+        array_text("properties_road_conditions").alias("properties_road_conditions"),
+        "brand",
+        "color",
+        "model",
+        "category",
+        "gender",
+        strict_long("year", "vehicle year").alias("year_car"),
+        strict_long("years_of_driving_experience", "driving experience").alias("years_of_driving_experience"),
+        "properties_participants_count",
+    )
+
+
 def star_candidates(ods: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Dimension and fact rows of the ODS, numbered but not yet checked.
 
     One numbering in ascending properties_id serves both tables, so dim_id
-    and dtp_id of one ODS row agree.  Integer text that is not a plain
-    integer fails the query.
+    and dtp_id of one ODS row agree.
     """
-    numbered = number_rows(
-        ods.select(
-            "properties_id",
-            "properties_light",
-            "properties_region",
-            array_text("properties_weather").alias("properties_weather"),
-            "properties_category",
-            "properties_severity",
-            array_text("properties_road_conditions").alias("properties_road_conditions"),
-            "brand",
-            "color",
-            "model",
-            "category",
-            "gender",
-            strict_long("year", "vehicle year").alias("year_car"),
-            strict_long("years_of_driving_experience", "driving experience").alias("years_of_driving_experience"),
-            "properties_participants_count",
-        ),
-        ["properties_id"],
-        "row_no",
-    )
+    numbered = number_rows(star_values(ods), ["properties_id"], "row_no")
     dim = numbered.withColumnRenamed("row_no", "dim_id").select(*DIMENSION_COLUMNS)
     fact = numbered.withColumnRenamed("row_no", "dtp_id").select(*FACT_COLUMNS)
     return dim, fact
@@ -168,13 +171,15 @@ def check_star(dim: DataFrame, fact: DataFrame) -> None:
         raise KeyViolation(f"fact keys missing from the dimension: {[tuple(r) for r in dangling]}")
 
 
-def build_mart(dim: DataFrame, fact: DataFrame, keep_key: bool = False) -> DataFrame:
+def build_mart(dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Join the dimension to the fact on non-null equal properties_id.
 
-    Returns the 12 dimension attributes and 2 fact measures; with
-    ``keep_key`` the properties_id comes first.  Equal rows are all kept.
-    Both sides have as many rows as the ODS, so neither is broadcast.
+    Returns the 12 dimension attributes and 2 fact measures.  Equal rows are
+    all kept.  Both sides have as many rows as the ODS, so neither is broadcast.
     """
-    joined = dim.join(fact.select(*FACT_COLUMNS[1:]), "properties_id", "inner")
-    cols = (["properties_id"] if keep_key else []) + MART_COLUMNS
-    return joined.select(*cols)
+    return dim.join(fact.select(*FACT_COLUMNS[1:]), "properties_id", "inner").select(*MART_COLUMNS)
+
+
+def keyed_mart(ods: DataFrame) -> DataFrame:
+    """The mart's rows with their properties_id, which is unique in the ODS, so no join is needed."""
+    return star_values(ods).select("properties_id", *MART_COLUMNS)

@@ -111,8 +111,24 @@ def test_star_and_mart(spark, feed, tmp_path):
     assert d[12]["year_car"] is None
     mart = wh.build_mart(dim, fact)
     assert mart.columns == MART_COLUMNS and mart.count() == 10
-    complete = md.complete_mart_rows(wh.build_mart(dim, fact, keep_key=True))
+    complete = md.complete_mart_rows(wh.keyed_mart(ods))
     assert sorted(r["properties_id"] for r in complete.collect()) == [1, 7, 9, 10, 11]
+    assert wh.keyed_mart(ods).select(MART_COLUMNS).exceptAll(mart).count() == 0
+
+
+def test_model_input_and_split(spark, feed):
+    rows = md.complete_mart_rows(wh.keyed_mart(wh.build_ods(wh.stage_accidents(feed))))
+    encoded = {r["properties_id"]: r for r in md.model_input(rows, md.code_dictionaries(rows)).collect()}
+    assert sorted(encoded) == [1, 7, 9, 10, 11]
+    # In code point order: "{}", "{Дождь,...", "{Сильный ветер...", "{Ясно}"; a quote sorts before letters.
+    weather = {i: r["properties_weather"] for i, r in encoded.items()}
+    texts = {r["properties_id"]: r["properties_weather"] for r in rows.collect()}
+    order = sorted(set(texts.values()))
+    assert weather == {i: order.index(t) for i, t in texts.items()}
+    assert {(r["label"], r["label_code"], r["year_car"]) for r in encoded.values()} == {("Лёгкий вред", 0, 2010)}
+    split = md.train_test_split(rows)
+    assert split.where("is_test").count() == 1 and split.count() == 5
+    assert md.train_test_split(rows.limit(0)).count() == 0
 
 
 def test_star_rejects_repeated_keys_and_keeps_previous_run(spark, feed, tmp_path):
