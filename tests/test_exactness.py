@@ -13,6 +13,7 @@ from crashflow.operators.publish import RunStore, replace_table
 from crashflow.operators.versions import row_fingerprint
 from crashflow.plans.current_table import merge_files_in_order
 from crashflow.plans.province import classify_lines
+from crashflow.sources.geojson import read_feature_lines
 from crashflow.sources.tables import accident_feed, read_log
 
 
@@ -73,3 +74,18 @@ def test_only_a_missing_log_is_empty(spark, tmp_path):
     assert read_log(spark, str(tmp_path / uuid.uuid4().hex), "a int").count() == 0
     with pytest.raises(Exception):
         read_log(spark, "nosuchstore://x/y", "a int").count()
+
+
+def test_feature_lines(spark, tmp_path):
+    folder = tmp_path / "landed" / "d1" / "accidents"
+    folder.mkdir(parents=True)
+    good = '{"type":"Feature","properties":{"id":7,"point":{"lat":1.5,"long":37.6},"unknown":1}}'
+    (folder / "2020-01.ndjson").write_text(f"{good}\n\n  \r\n{good} \r\n", encoding="utf-8")
+    rows = read_feature_lines(spark, str(tmp_path / "landed")).select("feed_file", "geometry", "properties.id", "properties.point.long").collect()
+    assert [tuple(r) for r in rows] == [("accidents/2020-01.ndjson", None, 7, "37.6")] * 2
+    for i, bad in enumerate([good + good, good[:-1], "null", "[1]", good + "}"]):
+        other = tmp_path / f"bad{i}" / "d1"
+        other.mkdir(parents=True)
+        (other / "a.ndjson").write_text(bad, encoding="utf-8")
+        with pytest.raises(Exception, match="not one JSON object"):
+            read_feature_lines(spark, str(tmp_path / f"bad{i}")).select("properties.id").collect()
