@@ -4,9 +4,11 @@ The passages of the benchmark are weighted by TF-IDF, with word frequencies
 counted over the passages of all documents.  A randomised singular value
 decomposition of that matrix, from one distributed product, gives a small
 latent space in which items stay apart; the space of the documents' own
-passages would be filled by their common words.  Document passages that lie
-close to an item there are candidates; the longest common subsequence of
-words, and for weaker matches the item's answer, decide.
+passages would be filled by their common words.  Items are placed there by
+their own passages, so that long ones are found like short ones.  Document
+passages that lie close to an item's passage are candidates; the longest common
+subsequence of words with the whole item, and for weaker matches its answer,
+decide.
 """
 
 from __future__ import annotations
@@ -84,18 +86,24 @@ def summed(docs: DataFrame, vocabulary: dict[str, int], width: int, add) -> np.n
 
 @dataclass
 class PassageSpace:
-    """Benchmark items and the latent space that passages are compared in."""
+    """Benchmark items and the latent space that passages are compared in.
+
+    ``placed`` has a row per passage of an item; ``owners`` and ``offsets``
+    tell the item and the word that the passage starts at.
+    """
 
     vocabulary: dict[str, int]
     projection: np.ndarray
-    items: np.ndarray
+    placed: np.ndarray
+    owners: np.ndarray
+    offsets: np.ndarray
     item_ids: list[int]
     item_words: list[list[int]]
     answers: list[list[int]]
 
 
 def fit_passage_space(docs: DataFrame, items: pd.DataFrame, answer_words: int) -> PassageSpace:
-    """Decompose the TF-IDF matrix of the items' passages and place the items in its latent space."""
+    """Decompose the TF-IDF matrix of the items' passages and place these passages in its latent space."""
     texts = [normal_words(t) for t in items["text"]]
     vocabulary = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}))}
     other = len(vocabulary)
@@ -134,13 +142,15 @@ def fit_passage_space(docs: DataFrame, items: pd.DataFrame, answer_words: int) -
     projection = np.vstack((basis * idf[:other, None], np.zeros((1, basis.shape[1])))).astype(np.float32)
 
     words = [[vocabulary[w] for w in t] for t in texts]
-    placed = np.array([projection[w].sum(axis=0) for w in words])
+    spots = [(item, start) for item, w in enumerate(words) for start in passage_starts(len(w)).tolist()]
+    placed = np.array([projection[words[item][start : start + 2 * STEP_WORDS]].sum(axis=0) for item, start in spots])
+    owners, offsets = np.array(spots).T
     given = items["answer"] if "answer" in items else [None] * len(items)
     answers = [
         [vocabulary.get(w, other) for w in normal_words(a)] if isinstance(a, str) and a.strip() else w[-answer_words:]
         for a, w in zip(given, words, strict=True)
     ]
-    return PassageSpace(vocabulary, projection, placed, items["item_id"].tolist(), words, answers)
+    return PassageSpace(vocabulary, projection, placed, owners, offsets, items["item_id"].tolist(), words, answers)
 
 
 def common_subsequence(words: list[int], places: dict[int, int], length: int) -> int:
@@ -166,23 +176,25 @@ def benchmark_matches(
     strong_share: float = 0.8,
     weak_share: float = 0.6,
     answer_words: int = 4,
-    items_per_block: int = 2000,
+    passages_per_block: int = 4000,
 ) -> DataFrame:
     """Benchmark items that documents contain: ``doc_id``, ``item_id``, ``share``.
 
     ``share`` is the largest part of the item's words that a passage of the
-    document has in the same order.  Candidates have a cosine of
-    ``least_cosine`` and reach ``least_part`` of the item's length in its
-    direction, so that a single shared word is not enough.  A match needs ``strong_share``, or
+    document and its surroundings have in the same order.  Candidates have a
+    cosine of ``least_cosine`` with a passage of the item and reach
+    ``least_part`` of that passage's length in its direction, so that a single
+    shared word is not enough.  A match needs ``strong_share``, or
     ``weak_share`` and the item's answer: its ``answer`` column or else its
     last ``answer_words`` words.  ``benchmark`` has ``item_id`` and ``text``
-    and is searched in blocks of ``items_per_block``, which bounds what is
-    sent to the tasks.  Items without words are ignored; null and empty
+    and is searched in blocks of about ``passages_per_block`` item passages,
+    which bounds what is sent to the tasks.  Items without words are ignored; null and empty
     documents match nothing; equal rows match alike.
     """
     columns = ["item_id", "text"] + [c for c in ("answer",) if c in benchmark.columns]
     usable = benchmark.select(*columns).where("item_id is not null and text rlike '[\\\\p{L}\\\\p{N}]'").dropDuplicates(columns)
-    blocks = max(1, -(-usable.count() // items_per_block))
+    steps = F.ceil(F.size(F.split("text", r"\s+")) / STEP_WORDS)
+    blocks = max(1, -(-(usable.agg(F.sum(steps)).first()[0] or 0) // passages_per_block))
     found = None
     for block in range(blocks):
         items = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
@@ -208,8 +220,8 @@ def _block_matches(
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         space = shared.value
         other = len(space.vocabulary)
-        scale = np.linalg.norm(space.items, axis=1)
-        directions = (space.items / np.maximum(scale, 1e-12)[:, None]).T
+        scale = np.linalg.norm(space.placed, axis=1)
+        directions = (space.placed / np.maximum(scale, 1e-12)[:, None]).T
         places = []
         for words in space.item_words:
             bits: dict[int, int] = {}
@@ -226,7 +238,7 @@ def _block_matches(
                     continue
                 step = known // STEP_WORDS
                 first = np.flatnonzero(np.diff(step, prepend=-1))
-                steps = np.zeros((len(starts) + 1, space.items.shape[1]), np.float32)
+                steps = np.zeros((len(starts) + 1, space.placed.shape[1]), np.float32)
                 steps[step[first]] = np.add.reduceat(space.projection[ids[known]], first, axis=0)
                 passages = steps[:-1] + steps[1:]
                 # A passage shorter than what it has to reach in any direction is no candidate.
@@ -236,11 +248,12 @@ def _block_matches(
                 toward = passages @ directions
                 close = toward >= least_cosine * length[:, None]
                 best: dict[int, float] = {}
-                for passage, item in np.argwhere(close & (toward >= least_part * scale)).tolist():
+                passage, part = np.nonzero(close & (toward >= least_part * scale))
+                # Where the whole item would start; all passages of one copy agree on that.
+                for item, low in set(zip(space.owners[part].tolist(), (starts[passage] - space.offsets[part]).tolist(), strict=True)):
                     size = len(space.item_words[item])
-                    low = starts[passage]
-                    # An item longer than a step may run on behind the passage or start before it.
-                    words = ids[max(0, low - size) : low + 2 * STEP_WORDS + size].tolist()
+                    # Words may be missing before the passage or added behind it.
+                    words = ids[max(0, low - size) : max(0, low + 2 * STEP_WORDS + size)].tolist()
                     share = common_subsequence(words, places[item], size) / size
                     if share >= strong_share or share >= weak_share and holds_run(words, space.answers[item]):
                         best[item] = max(share, best.get(item, 0))

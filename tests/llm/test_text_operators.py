@@ -199,6 +199,17 @@ def test_benchmark_items_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(100, 2), (101, 3)}
 
 
+def test_long_benchmark_items_are_found(spark):
+    rnd = random.Random(10)
+    vocabulary = [f"{a}{b}" for a in ("lor", "mip", "sud", "tar", "ven") for b in range(200)]
+    items = [(i, " ".join(rnd.choices(vocabulary, k=size))) for i, size in enumerate([33, 80, 100, 120, 160, 400] * 4)]
+    docs = [(i, " ".join(rnd.choices(vocabulary, k=rnd.randrange(90))) + f" {text} " + " ".join(rnd.choices(vocabulary, k=70))) for i, text in items]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for per_block in (4000, 100):
+        got = decontamination.benchmark_matches(doc_frame(spark, docs), benchmark, passages_per_block=per_block).collect()
+        assert {(r["doc_id"], r["item_id"], r["share"]) for r in got} == {(i, i, 1.0) for i, _ in items}
+
+
 def test_licenses(spark):
     docs = doc_frame(spark, [(1, "Text.\nReleased under the MIT License."), (2, "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0"), (3, None), (4, "the license of the work")])
     got = license_scan.license_notices(docs, license_scan.notice_templates(spark)).collect()
