@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -216,6 +217,20 @@ def test_licenses(spark):
     assert {(r["doc_id"], r["line"], r["license"]) for r in got} == {(1, 2, "MIT"), (2, 1, "Apache-2.0")}
 
 
+def test_licenses_over_lines_and_within_them(spark):
+    templates = license_scan.notice_templates(spark)
+    whole = {r["license"]: r["text"] for r in templates.where("length(text) > 600").collect()}
+    header = next(text for name, text in license_scan.NOTICES if name == "GPL-3.0" and len(text) > 100)
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(header, 60))
+    inside = "The code in this repository is released under the MIT License. See the file for details."
+    twice = "Released under the MIT License.\nReleased under the MIT License.\nMore. Licensed under CC BY 4.0, all of it."
+    rows = [(i, f"Some words first.\n\n{text}\nAnd some behind.") for i, text in enumerate(whole.values())]
+    rows += [(100, f"/*\n{wrapped}\n */"), (101, inside), (102, twice), (103, "mit license " * 50), (104, "the terms of the license and of the work " * 200)]
+    got = sorted((r["doc_id"], r["line"], r["license"]) for r in license_scan.license_notices(doc_frame(spark, rows), templates).collect())
+    assert len(whole) == 11 and [(i, name) for i, _, name in got if i < 100] == list(enumerate(whole))
+    assert [r for r in got if r[0] >= 100] == [(100, 2, "GPL-3.0"), (101, 1, "MIT"), (102, 1, "MIT"), (102, 2, "MIT"), (102, 3, "CC-BY-4.0")]
+
+
 def test_secrets(spark):
     rnd = random.Random(9)
 
