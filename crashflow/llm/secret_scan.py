@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Letters, digits and the signs of base64 and of key formats; quotes, spaces and @ end a candidate.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_.~-])[A-Za-z0-9+/=_.~-]{16,}")
+# An equals sign parts a name from its value, unless it pads the end.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.~-])[A-Za-z0-9+/_.~-]{14,}+(?:={1,2}(?![A-Za-z0-9+/=_.~-]))?")
 # Words that name a secret before its value.
-NAMES = re.compile(r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)\W*$")
+NAMES = re.compile(r"(?i)(token|secret|passw(or)?d|pwd|(api|access|private|secret).?key|credential|auth|bearer)\W*$")
 ASSIGNED = re.compile(r"[:=]\s*[\"']?$")
 CLASSES = str.maketrans({**dict.fromkeys("abcdefghijklmnopqrstuvwxyz", "a"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A"), **dict.fromkeys("0123456789", "0")})
 CONTEXT_CHARACTERS = 40

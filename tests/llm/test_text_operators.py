@@ -242,3 +242,23 @@ def test_secrets(spark):
     found = secret_scan.candidates(doc_frame(spark, rows), ["page", "long", "names", "index"])
     got = {r["doc_id"]: r["is_secret"] for r in secret_scan.scan_secrets(found, secret_scan.sure_findings(found)).collect()}
     assert got == {i: i < 40 for i in range(80)}
+
+
+def test_secrets_in_unquoted_assignments(spark):
+    rnd = random.Random(11)
+
+    # All keys are made up for the test.
+    def key():
+        return "".join(rnd.choices("0123456789abcdefGHIJKL", k=30)) + "7"
+
+    forms = ["AWS_SECRET_ACCESS_KEY={}", "curl https://example.org/get?api_key={}&page=2", "export APP_TOKEN={}==", "SECRET_KEY={} run"]
+    rows, want = [], {}
+    for i in range(40):
+        form, value = forms[i % 4], key()
+        rows.append((i, form.format(value)))
+        start = form.index("{")
+        want[i] = (start, start + len(value) + 2 * ("==" in form), True)
+    rows += [(i, f"see page/of/long-names-{i}/index.html there") for i in range(40, 80)]
+    found = secret_scan.candidates(doc_frame(spark, rows), ["page", "long", "names", "index"])
+    judged = secret_scan.scan_secrets(found, secret_scan.sure_findings(found)).where("doc_id < 40").collect()
+    assert {r["doc_id"]: (r["start"], r["end"], r["is_secret"]) for r in judged} == want and len(judged) == 40
