@@ -1,6 +1,7 @@
 """Secrets in texts: candidate strings, and a random forest that drops false positives.
 
-A candidate is a long unbroken string with a digit, as keys and tokens are.
+A candidate is a long unbroken string with a digit, as keys and tokens are, or
+whatever is assigned to a secret's name or stands as the password in a URL.
 Identifiers, numbers, paths and addresses look alike, so a forest trained
 from labelled findings judges each candidate by its length, its changes
 between kinds of characters, how much of it is made of dictionary words,
@@ -25,7 +26,12 @@ from pyspark.sql import functions as F
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.~-])[A-Za-z0-9+/_.~-]{14,}+(?:={1,2}(?![A-Za-z0-9+/=_.~-]))?")
 # Words that name a secret before its value.
 NAMES = re.compile(r"(?i)(token|secret|passw(or)?d|pwd|(api|access|private|secret).?key|credential|auth|bearer)\W*$")
-ASSIGNED = re.compile(r"[:=]\s*[\"']?$")
+ASSIGNED = re.compile(r"[:=]>?\s*([bfru]{0,2}[\"'`])?$")
+# The sign between a name and its value, and the value: quoted, or up to a space, a quote or the next assignment.
+ASSIGNMENT = re.compile(r"[:=]>?[ \t]*(?![:=>\s])(?:[bfru]{0,2}(?=[\"'`]))?")
+VALUE = re.compile(r"""(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n])+)\1|["'`]?(?P<plain>(?:(?![&;,][\w.-]+=)[^\s"'`])+)""")
+URL_PASSWORD = re.compile(r"://[^\s/:@\"'`]*:([^\s/\"'`]+)@")
+URL_USER = re.compile(r"://[^\s/:@\"'`]*:$")
 CLASSES = str.maketrans({**dict.fromkeys("abcdefghijklmnopqrstuvwxyz", "a"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A"), **dict.fromkeys("0123456789", "0")})
 CONTEXT_CHARACTERS = 40
 FINDING = "doc_id long, start int, end int, features array<double>"
@@ -45,11 +51,38 @@ def secret_features(value: str, before: str, dictionary: frozenset[str]) -> list
         sum(len(p) for p in parts if p in dictionary) / len(value),
         kinds.count("0") / len(value),
         float(value.count("/") + value.count(".")),
-        float(bool(NAMES.search(re.sub(r"[:=\s\"']+$", "", before)))),
+        float(bool(NAMES.search(re.sub(r"[:=]>?\s*([bfru]{0,2}[\"'`])?$", "", before)) or URL_USER.search(before))),
         float(bool(ASSIGNED.search(before))),
     ]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int, int]]:
+    """Start and end of every candidate, and where the text before it starts that tells what it is."""
+    spans: dict[tuple[int, int], int] = {}
+    for sign in ASSIGNMENT.finditer(text):
+        context = max(0, sign.start() - CONTEXT_CHARACTERS)
+        if NAMES.search(text[context : sign.start()]) and (value := VALUE.match(text, sign.end())):
+            start, end = value.span(value.lastgroup)
+            if value["plain"]:
+                end = start + len(value["plain"].rstrip(".,;"))
+            if start < end:
+                spans[start, end] = context
+    for url in URL_PASSWORD.finditer(text):
+        spans[url.span(1)] = min(url.start(), max(0, url.start(1) - CONTEXT_CHARACTERS))
+    named = sorted(spans)
+    last = 0
+    for found in CANDIDATE.finditer(text):
+        value = found[0].rstrip(".")
+        start, end = found.start(), found.start() + len(value)
+        while last < len(named) and named[last][1] < end:
+            last += 1
+        # Parts of a named value are no candidates of their own.
+        within = last < len(named) and named[last][0] <= start
+        if not within and len(value) >= 16 and any(c.isdigit() for c in value):
+            spans[start, end] = max(0, start - CONTEXT_CHARACTERS)
+    return [(start, end, context) for (start, end), context in sorted(spans.items())]
+
+
 def common_words(docs: DataFrame, size: int = 5000) -> list[str]:
     """The ``size`` most frequent plain words of all documents."""
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("w")).where("length(w) between 3 and 20")
@@ -64,11 +97,8 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                for found in CANDIDATE.finditer(text or ""):
-                    value = found[0].rstrip(".")
-                    if len(value) >= 16 and any(c.isdigit() for c in value):
-                        before = text[max(0, found.start() - CONTEXT_CHARACTERS) : found.start()]
-                        rows.append((doc_id, found.start(), found.start() + len(value), secret_features(value, before, shared.value)))
+                for start, end, context in candidate_spans(text or ""):
+                    rows.append((doc_id, start, end, secret_features(text[start:end], text[context:start], shared.value)))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "features"])
 
     return docs.select("doc_id", "text").mapInPandas(search, FINDING)
@@ -77,11 +107,13 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
 def sure_findings(found: DataFrame) -> DataFrame:
     """Labelled findings from candidates whose surroundings settle the matter.
 
-    A value assigned to a name such as ``token`` is a secret; one that is
-    neither named nor assigned is none.  The rest has no label.
+    A value with a digit that is assigned to a name such as ``token`` is a
+    secret; one that is neither named nor assigned is none.  The rest has no
+    label.
     """
+    digits = F.element_at("features", 5) > 0
     named, assigned = F.element_at("features", -2) == 1, F.element_at("features", -1) == 1
-    label = F.when(named & assigned, 1.0).when(~named & ~assigned, 0.0)
+    label = F.when(named & assigned & digits, 1.0).when(~named & ~assigned, 0.0)
     return found.withColumn("label", label).where("label is not null")
 
 

@@ -262,3 +262,23 @@ def test_secrets_in_unquoted_assignments(spark):
     found = secret_scan.candidates(doc_frame(spark, rows), ["page", "long", "names", "index"])
     judged = secret_scan.scan_secrets(found, secret_scan.sure_findings(found)).where("doc_id < 40").collect()
     assert {r["doc_id"]: (r["start"], r["end"], r["is_secret"]) for r in judged} == want and len(judged) == 40
+
+
+def test_short_and_odd_secrets(spark):
+    # All passwords and keys are made up for the test.
+    cases = [
+        ('password = "hunter2!x"', "hunter2!x"), ('{"secret": "Tr0ub4dor&3-horse-and-battery-9"}', "Tr0ub4dor&3-horse-and-battery-9"),
+        ("see https://u:pa55w0rd@db.example for it", "pa55w0rd"), ("DB_PASSWORD=correct-horse", "correct-horse"),
+        ("go?api_key=ab12&next=3", "ab12"), ("if pwd == 'it is 5 o''", "it is 5 o"), ("token: b'x1 y2'", "x1 y2"), ('pwd="cut0ff', "cut0ff"),
+    ]
+    for text, value in cases:
+        assert [text[a:b] for a, b, _ in secret_scan.candidate_spans(text)] == [value], text
+    for text in ["", "the author: Jo", "at 12:30, a=b", "http://host:80/x@y", "password:", "token = ", "secret=;"]:
+        assert secret_scan.candidate_spans(text) == [], text
+    rnd = random.Random(12)
+    rows = [(i, text) for i, (text, _) in enumerate(cases)]
+    rows += [(i, f'set token = "{rnd.getrandbits(160):040x}" now') for i in range(20, 60)]
+    rows += [(i, f"see page/of/long-names-{i}/index.html there") for i in range(60, 100)]
+    found = secret_scan.candidates(doc_frame(spark, rows), ["page", "long", "names", "index"])
+    got = {r["doc_id"]: r["is_secret"] for r in secret_scan.scan_secrets(found, secret_scan.sure_findings(found)).collect()}
+    assert got == {i: i < 60 for i, _ in rows}
