@@ -1,10 +1,9 @@
 """Removal of long byte strings that occur more than once.
 
-For every position of a text its longest previous factor is the longest
-string that starts there and also starts earlier.  Only factors of a given
-length matter here, so suffixes are ordered by the name of their first
-``length`` bytes and equal ones by position: the previous smaller position
-in that order is then the nearest neighbour with the same name.
+Only strings of a given length matter here, so no suffixes are ordered and no
+longest factors computed.  Each string is grouped by an anchor, a short part
+chosen by its content alone, and then compared by hash; the least and the
+greatest place of a group tell whether, and where, it occurs again.
 """
 
 from __future__ import annotations
