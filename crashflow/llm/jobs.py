@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from crashflow.llm import (
     decontamination,
     license_scan,
     mixing,
+    packing,
     personal_data,
     quality,
     secret_scan,
@@ -85,3 +88,10 @@ def remove_repeated_sequences(spark: SparkSession, tables_dir: str) -> DataFrame
     """Documents without the words of 20-word sequences that occurred before."""
     docs = read_table(spark, tables_dir, "documents")
     return word_repeats.without_repeated_sequences(docs, words=20).drop("kept")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every token of every document goes in training sequences of 4,096 tokens."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", packing.whole_text(F.col("text")).alias("parts"))
+    packed = packing.pack_examples(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
