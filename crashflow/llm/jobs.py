@@ -11,6 +11,7 @@ from crashflow.llm import (
     byte_repeats,
     decontamination,
     license_scan,
+    manifest,
     mixing,
     packing,
     personal_data,
@@ -95,3 +96,22 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", packing.whole_text(F.col("text")).alias("parts"))
     packed = packing.pack_examples(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def verify_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the corpus manifest, and whether its proof notices lost line breaks.
+
+    Half of the documents, chosen by their ids, are checked in a damaged form whose text has no line breaks.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    leaf = manifest.record_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")])
+    damaged = manifest.record_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], F.translate("text", "\n", ""))
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(chosen, damaged).otherwise(leaf).alias("found"))
+    proven = manifest.merkle_manifest(leaves, group="source", order="doc_id")
+    checked = proven.select(
+        "doc_id", "leaf", "subroot", "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        manifest.folded(F.col("found"), F.col("proof")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
