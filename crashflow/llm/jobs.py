@@ -15,6 +15,7 @@ from crashflow.llm import (
     mixing,
     packing,
     personal_data,
+    phrases,
     quality,
     secret_scan,
     simhash,
@@ -115,3 +116,8 @@ def verify_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         manifest.folded(F.col("found"), F.col("proof")).alias("folded_root"),
     )
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"), least=10, covered=0.5, most=2000)

@@ -27,8 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Word lists are made from this many bytes at once, which bounds the memory of very long texts.
-BYTES_AT_ONCE = 1 << 20
+from crashflow.llm.words import WordIndex, word_lists
+
 # Signs that end words in running text; an apostrophe may start a token of its own.
 PLAIN_SIGNS = string.punctuation.replace("'", "")
 PLAIN_LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]*")
@@ -49,19 +49,6 @@ class Limits:
     loss_tokens: int = 4096
 
 
-class _WordIndex(dict):
-    """Words numbered in the order in which they are first asked for."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
-        return number
-
-
 class WordEncoder:
     """Token ids of texts for a vocabulary of lower-case words, in which no token reaches over white space.
 
@@ -83,7 +70,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._words = _WordIndex()
+        self._words = WordIndex()
         self._plain: dict[str, list[int]] = {"": []}
         self._ids = np.zeros(0, dtype=np.uint32)
         self._starts = np.zeros(1, dtype=np.int64)
@@ -118,7 +105,7 @@ class WordEncoder:
             self._forget()
         numbers, owners = [], []
         for owner, text in enumerate(texts):
-            for words in _word_lists(text.encode("utf-8", "replace").lower()):
+            for words in word_lists(text.encode("utf-8", "replace").lower()):
                 numbers.append(np.fromiter(map(self._words.__getitem__, words), dtype=np.int64, count=len(words)))
                 owners.append(owner)
         if self._words.new:
@@ -133,18 +120,6 @@ class WordEncoder:
         return [parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, np.uint32), *parts]) for parts in out]
 
 
-def _word_lists(data: bytes) -> Iterator[list[bytes]]:
-    """The words of a text, some at a time; no word is cut."""
-    start = 0
-    while len(data) - start > BYTES_AT_ONCE:
-        end = data.find(b" ", start + BYTES_AT_ONCE)
-        if end < 0:
-            break
-        yield data[start:end].split()
-        start = end
-    yield data[start:].split()
-
-
 class _Example:
     """The ids of one example and how many loss-bearing ones lie before each."""
 

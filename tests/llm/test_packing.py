@@ -38,7 +38,7 @@ def test_word_by_word_equals_the_whole_text():
 
 
 def test_long_texts_are_taken_in_parts(monkeypatch):
-    monkeypatch.setattr("crashflow.llm.packing.BYTES_AT_ONCE", 7)
+    monkeypatch.setattr("crashflow.llm.words.BYTES_AT_ONCE", 7)
     monkeypatch.setattr("crashflow.llm.packing.KNOWN_WORDS", 3)
     encoder = WordEncoder(FILE)
     for text in ODD_TEXTS:
