@@ -17,7 +17,9 @@ from crashflow.operators.publish import RunStore, replace_table
 from crashflow.operators.versions import latest_version_summary, latest_versions
 from crashflow.plans import analytics as an
 from crashflow.plans import approx as ap
+from crashflow.plans import black_spots as bs
 from crashflow.plans import history as hs
+from crashflow.plans import placement as pl
 from crashflow.plans import province as pv
 from crashflow.plans import sites as st
 from crashflow.plans import feeds as fd
@@ -164,6 +166,7 @@ pedestrian_accidents = _feed_job(an.pedestrian_accidents, "Accidents with people
 nearby_object_counts = _feed_job(an.nearby_object_counts, "Accidents per nearby object kind.")
 category_trend = _feed_job(an.category_trend, "Accident types year by year.")
 top_addresses_per_region = _feed_job(an.top_addresses_per_region, "Top five addresses per district.")
+accident_black_spots = _feed_job(bs.accident_black_spots, "Clusters of five or more accidents close together, per year.")
 hotspot_cells = _feed_job(an.hotspot_cells, "Accidents per 0.01-degree cell.")
 region_severity_rank = _feed_job(an.region_severity_rank, "Districts ranked by fatal share.")
 rolling_region_counts = _feed_job(an.rolling_region_counts, "Monthly and trailing-year accidents per district.")
@@ -317,6 +320,7 @@ def site_accident_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 nearest_site_distance = _feed_sites(st.nearest_site_distance, "Nearest road site of every positioned accident.")
 sites_without_accidents = _feed_sites(st.sites_without_accidents, "Sites with no accident within 100 m.")
+camera_placement_plan = _feed_sites(pl.camera_placement_plan, "Twenty sites where new cameras would watch most accidents.")
 camera_coverage_share = _feed_sites(st.camera_coverage_share, "Share of accidents near a camera site per district.")
 camera_before_after = _feed_sites(st.camera_before_after, "Accidents near camera sites before and after installation.")
 
