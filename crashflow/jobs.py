@@ -25,11 +25,12 @@ from crashflow.plans import sites as st
 from crashflow.plans import feeds as fd
 from crashflow.plans.current_table import merge_files_in_order
 from crashflow.plans import model as md
+from crashflow.plans import model_selection as ms
 from crashflow.plans import warehouse as wh
 from crashflow.plans.refresh import publish_star
 from crashflow.schemas import FACT_COLUMNS, ODS_CHECKED_COLUMNS
 from crashflow.sources.relational import JDBC_TABLE_SETTING, JDBC_URL_SETTING, write_relational
-from crashflow.sources.tables import accident_feed, feature_lines, road_sites, site_history
+from crashflow.sources.tables import accident_feed, files_version, feature_lines, road_sites, site_history
 
 # ---------------------------------------------------------------- layers
 
@@ -206,53 +207,53 @@ def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.model_input(rows, md.code_dictionaries(rows))
 
 
-def train_severity_model(spark: SparkSession, tables_dir: str) -> tuple[md.SeverityModel, str, DataFrame]:
-    """Fit, score and save the severity model.
+def _model_store(spark: SparkSession, tables_dir: str) -> RunStore:
+    """Where models trained on exactly these feed files are published."""
+    return RunStore(spark, layer_root(spark, f"severity_model/{files_version(accident_feed(spark, tables_dir))}"))
+
+
+def train_severity_model(spark: SparkSession, tables_dir: str) -> md.SeverityModel:
+    """Fit, score and publish the severity model."""
+    # Checkpointed once, so dictionaries, split and scoring share the rows.
+    rows = md.complete_mart_rows(mart_with_key(spark, tables_dir)).checkpoint()
+    return md.publish_model(_model_store(spark, tables_dir), rows)
 
-    Returns the model, where it was saved, and the star rows it was built
-    from (checkpointed once, so dictionaries, split and scoring share them).
-    """
-    star_rows = mart_with_key(spark, tables_dir).checkpoint(eager=True)
-    rows = md.complete_mart_rows(star_rows)
-    work = new_work_dir(spark, "severity_model")
-    dictionaries = replace_table(spark, f"{work}/dictionaries", "dictionaries", md.code_dictionaries(rows))
-    split = md.train_test_split(rows)
-    result = md.fit_severity_model(split, dictionaries)
-    result.per_label = replace_table(spark, f"{work}/results", "per_label", result.per_label)
-    result.accuracy = md.accuracy(result.per_label)
-    md.save_model(result, dictionaries, f"{work}/model")
-    spark.createDataFrame([(result.accuracy,)], "accuracy double").write.parquet(f"{work}/accuracy")
-    return result, f"{work}/model", star_rows
+
+def saved_severity_model(spark: SparkSession, tables_dir: str) -> md.SeverityModel:
+    """The model last trained on these feed files; trains it when there is none."""
+    return md.load_model(_model_store(spark, tables_dir)) or train_severity_model(spark, tables_dir)
 
 
 def severity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-label rows, test rows and correct predictions of the saved model."""
-    result, _, _ = train_severity_model(spark, tables_dir)
-    return result.per_label
+    """Train the severity model; returns its rows, test rows and correct predictions per label."""
+    return train_severity_model(spark, tables_dir).per_label
 
 
 def severity_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows per true and predicted severity label: where the classifier errs."""
-    result, _, _ = train_severity_model(spark, tables_dir)
-    return result.confusion
+    return saved_severity_model(spark, tables_dir).confusion
 
 
 def severity_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of test rows with each severity label, by deciles of its predicted probability."""
-    result, _, _ = train_severity_model(spark, tables_dir)
-    return md.calibration(result)
+    return md.calibration(saved_severity_model(spark, tables_dir))
 
 
 def severity_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercepts and per-feature weights of the fitted model per label."""
-    result, _, _ = train_severity_model(spark, tables_dir)
-    return md.coefficients(spark, result.model, result.labels)
+    saved = saved_severity_model(spark, tables_dir)
+    return md.coefficients(spark, saved.model, saved.labels)
 
 
 def severity_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted severity of every scorable star row, using the saved model."""
-    _, path, star_rows = train_severity_model(spark, tables_dir)
-    return md.predict_severity(md.load_model(path), star_rows)
+    return md.predict_severity(saved_severity_model(spark, tables_dir).model, mart_with_key(spark, tables_dir))
+
+
+def severity_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated comparison of four severity classifiers; the best one is saved with its dictionaries."""
+    rows = md.complete_mart_rows(mart_with_key(spark, tables_dir)).checkpoint()
+    return ms.select_model(RunStore(spark, layer_root(spark, "chosen_severity_model")), rows)
 
 
 # ---------------------------------------------------------------- feed quality

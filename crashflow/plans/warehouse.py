@@ -98,11 +98,15 @@ def build_ods(staging: DataFrame) -> DataFrame:
     that vehicle, driver or not; integers become decimal text and the
     violations list compact JSON text.  Missing entries give NULL.
     """
-    complete = drop_incomplete(staging, ODS_CHECKED_COLUMNS)
+    return with_first_vehicle(drop_incomplete(staging, ODS_CHECKED_COLUMNS).select(*STAGING_COLUMNS))
+
+
+def with_first_vehicle(staging: DataFrame) -> DataFrame:
+    """Typed staging rows with the ten text fields of vehicle 0 and its occupant 0."""
     vehicle = F.get(F.col("properties_vehicles"), 0)
     occupant = F.get(vehicle["participants"], 0)
-    return complete.select(
-        *STAGING_COLUMNS,
+    return staging.select(
+        "*",
         vehicle["year"].cast("string").alias("year"),
         vehicle["brand"].alias("brand"),
         vehicle["color"].alias("color"),
@@ -125,8 +129,8 @@ def ods_text(ods: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- star
 
 
-def star_values(ods: DataFrame) -> DataFrame:
-    """The values of dimension and fact, one row per ODS row.
+def star_values(ods: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The values of dimension and fact, one row per ODS row, and the columns named in ``keep``.
 
     Integer text that is not a plain integer fails the query.
     """
@@ -146,6 +150,7 @@ def star_values(ods: DataFrame) -> DataFrame:
         strict_long("year", "vehicle year").alias("year_car"),
         strict_long("years_of_driving_experience", "driving experience").alias("years_of_driving_experience"),
         "properties_participants_count",
+        *(keep or []),
     )
 
 

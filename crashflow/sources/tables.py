@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,6 +26,14 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def files_version(table: DataFrame) -> str:
+    """A fingerprint of the files that a scanned table consists of; no data column is read."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    found = table.select(file.alias("file")).distinct()
+    row = found.agg(F.count("*").alias("files"), F.sum(F.xxhash64("file").cast("decimal(38,0)")).alias("sum")).first()
+    return f"{row['files']}-{int(row['sum'] or 0) % (1 << 64):016x}"
+
+
 def accident_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered city-feed features: feed_file, feed_time, type, geometry, properties."""
     return read_table(spark, tables_dir, "accident_features")

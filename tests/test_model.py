@@ -1,33 +1,141 @@
-"""The severity model's reported results obey their laws."""
+"""The severity model: its fit, its reported results, the choice between models, and its use in a stream."""
 
+import datetime as dt
 import math
+import os
 
+import numpy as np
+import pytest
 from conftest import data_dir
+from feeds import feature, feed_of
+from pyspark.sql import functions as F
 
 from crashflow import jobs
+from crashflow.operators.publish import RunStore
 from crashflow.plans import model as md
+from crashflow.plans import model_selection as ms
+from crashflow.streaming.feeds import stream_urgent_cases
 
 
-def test_model_results_laws(spark):
-    d = data_dir("sf0.001")
-    result, path, star_rows = jobs.train_severity_model(spark, d)
-    n = md.complete_mart_rows(star_rows).count()
-    per_label = {r["label"]: r for r in result.per_label.collect()}
+@pytest.fixture(scope="module")
+def rows(spark):
+    return md.complete_mart_rows(jobs.mart_with_key(spark, data_dir("sf0.001"))).checkpoint()
+
+
+@pytest.fixture(scope="module")
+def trained(spark):
+    return jobs.train_severity_model(spark, data_dir("sf0.001"))
+
+
+def test_the_fit_reaches_the_least_loss(rows, trained):
+    """At the fitted weights the gradient of the summed log loss plus half the squared weights is nearly 0."""
+    split = md.train_test_split(rows).where("NOT is_test")
+    table = trained.model.transform(split).select("features", "label_code").collect()
+    x = np.array([r["features"].toArray() for r in table])
+    truth = np.eye(len(trained.labels))[[int(r["label_code"]) for r in table]]
+    weights, intercepts = trained.model.stages[-1].coefficientMatrix.toArray(), trained.model.stages[-1].interceptVector.toArray()
+
+    def loss_and_gradient(w, b):
+        scores = x @ w.T + b
+        scores -= scores.max(axis=1, keepdims=True)
+        chances = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+        loss = -np.log((chances * truth).sum(axis=1)).sum() + (w**2).sum() / 2
+        return loss, (chances - truth).T @ x + w, (chances - truth).sum(axis=0)
+
+    start = loss_and_gradient(np.zeros_like(weights), np.log(truth.mean(axis=0)))
+    end = loss_and_gradient(weights, intercepts)
+    scale = np.abs(x).sum(axis=0)
+    assert end[0] < start[0]
+    assert np.abs(end[1] / scale).max() < 1e-3 and np.abs(end[2]).max() / len(x) < 1e-3
+
+
+def test_model_results_laws(spark, rows, trained):
+    n = rows.count()
+    per_label = {r["label"]: r for r in trained.per_label.collect()}
     assert sum(r["rows"] for r in per_label.values()) == n
     assert sum(r["test_rows"] for r in per_label.values()) == math.ceil(0.2 * n)
-    confusion = result.confusion.collect()
+    confusion = trained.confusion.collect()
     assert sum(r["test_rows"] for r in confusion) == math.ceil(0.2 * n)
     for label, r in per_label.items():
         diagonal = sum(c["test_rows"] for c in confusion if c["label"] == label and c["predicted"] == label)
         assert diagonal == r["correct"]
-    assert {c["predicted"] for c in confusion} <= set(result.labels)
+    assert {c["predicted"] for c in confusion} <= set(trained.labels)
     majority = max(r["test_rows"] for r in per_label.values()) / math.ceil(0.2 * n)
-    assert result.accuracy is not None and result.accuracy >= majority - 0.05
-    predicted = md.predict_severity(md.load_model(path), star_rows)
-    assert {r["predicted_severity"] for r in predicted.select("predicted_severity").distinct().collect()} <= set(result.labels)
-    coefficients = md.coefficients(spark, result.model, result.labels)
-    assert coefficients.count() == len(result.labels) * (len(md.FEATURES) + 1)
-    check_calibration(result, math.ceil(0.2 * n))
+    assert trained.accuracy is not None and trained.accuracy >= majority - 0.05
+    predicted = md.predict_severity(trained.model, jobs.mart_with_key(spark, data_dir("sf0.001")))
+    assert {r["predicted_severity"] for r in predicted.select("predicted_severity").distinct().collect()} <= set(trained.labels)
+    assert md.coefficients(spark, trained.model, trained.labels).count() == len(trained.labels) * (len(md.FEATURES) + 1)
+    check_calibration(trained, math.ceil(0.2 * n))
+
+
+def test_the_model_is_trained_once_for_the_same_files(spark, trained, monkeypatch):
+    monkeypatch.setattr(jobs, "train_severity_model", None)
+    saved = jobs.saved_severity_model(spark, data_dir("sf0.001"))
+    assert saved.labels == trained.labels and saved.accuracy == trained.accuracy
+    assert jobs.severity_confusion(spark, data_dir("sf0.001")).count() == trained.confusion.count()
+    with pytest.raises(TypeError):
+        jobs.saved_severity_model(spark, data_dir("odd"))
+
+
+def test_model_selection(spark, rows, tmp_path):
+    store = RunStore(spark, str(tmp_path))
+    table = {r["candidate"]: r for r in ms.select_model(store, rows).collect()}
+    assert list(table) == ["majority", "logistic_codes", "logistic_one_hot", "tree"] or set(table) == set(ms.candidates(2))
+    n = rows.count()
+    assert {(r["train_rows"], r["test_rows"]) for r in table.values()} == {(n - math.ceil(0.2 * n), math.ceil(0.2 * n))}
+    (chosen,) = [r for r in table.values() if r["chosen"]]
+    assert chosen["cv_correct"] == max(r["cv_correct"] for r in table.values())
+    parts = [r["count"] for r in ms.with_parts(md.train_test_split(rows)).where("part >= 0").groupBy("part").count().collect()]
+    assert len(parts) == 5 and max(parts) - min(parts) <= 1
+    # The same labels decide what guessing the commonest one gets right.
+    split = md.train_test_split(rows)
+    train, test = ([r[0] for r in split.where(w).select(md.LABEL_COLUMN).collect()] for w in ("NOT is_test", "is_test"))
+    commonest = min(set(train), key=lambda label: (-train.count(label), label))
+    assert table["majority"]["test_correct"] == test.count(commonest)
+    run = store.table_path(store.current_run(), "")
+    assert os.path.exists(f"{run}/pipeline") or os.path.exists(f"{run}/guess")
+
+
+VEHICLE = {
+    "year": 2010, "brand": "Лада", "color": "Белый", "model": "Нива", "category": "B",
+    "participants": [{"role": "Водитель", "gender": "Мужской", "violations": [], "health_status": "", "years_of_driving_experience": 5}],
+}
+KNOWN = {"light": "Днём", "region": "Север", "weather": ["Ясно"], "category": "Наезд", "road_conditions": [], "vehicles": [VEHICLE], "participants_count": 2}
+
+
+def test_urgent_cases_are_scored_once_across_restarts(spark, trained, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "cases")
+
+    def land(month, features):
+        name = f"2024-{month:02}"
+        time = dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc)
+        feed = feed_of(spark, [feature(i, name, time, **fields) for i, fields in features])
+        feed.coalesce(1).write.parquet(f"{landing}/{name}")
+        for file in os.listdir(f"{landing}/{name}"):
+            os.utime(f"{landing}/{name}/{file}", (1e9 + month, 1e9 + month))
+
+    def cases():
+        return {r["properties_id"]: r for r in stream_urgent_cases(spark, landing, root, trained.model).collect()}
+
+    # Neither the severity nor the position is known; accidents 2 and 3 lack a feature at first.
+    land(1, [(1, KNOWN), (1, KNOWN), (2, KNOWN | {"light": None}), (3, KNOWN | {"vehicles": []}), (None, KNOWN)])
+    land(2, [(1, KNOWN | {"light": "Ночь"}), (2, KNOWN)])
+    first = cases()
+    assert {i: r["feed_file"] for i, r in first.items()} == {1: "2024-01", 2: "2024-02"}
+    land(3, [(1, KNOWN), (2, KNOWN), (3, KNOWN), (4, KNOWN | {"region": "a text never seen before"})])
+    second = cases()
+    assert {i: r["feed_file"] for i, r in second.items()} == {1: "2024-01", 2: "2024-02", 3: "2024-03", 4: "2024-03"}
+    assert first[1] == second[1] and cases() == second
+    (chances,) = md.scored_rows(trained.model, scorable(spark)).select(F.col("probability")).first()
+    light = [i for i, label in enumerate(trained.labels) if label.strip().lower().replace("ё", "е") == "легкий вред"]
+    assert second[1]["urgent_probability"] == pytest.approx(1 - sum(chances[i] for i in light))
+    assert all(r["urgent"] == (r["urgent_probability"] >= 0.5) for r in second.values())
+
+
+def scorable(spark):
+    from crashflow.plans import warehouse as wh
+
+    return wh.star_values(wh.with_first_vehicle(wh.stage_accidents(feed_of(spark, [feature(1, **KNOWN)]))))
 
 
 def check_calibration(result, n_test):
