@@ -73,3 +73,25 @@ def number_array_text(col: Column | str) -> Column:
     """Array text of a list of doubles, each in shortest round-trip form."""
     c = F.col(col) if isinstance(col, str) else col
     return array_text(F.transform(c, lambda x: x.cast("string")))
+
+
+# An element of array text: quoted, with protected characters, or bare.
+_QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_ELEMENT = rf'{_QUOTED}|[^\s,{{}}"\\]++'
+
+
+def parse_array_text(col: Column | str) -> Column:
+    """The list that ``array_text`` rendered; text of another form fails the query.
+
+    A bare ``NULL`` is a null element, and a null text a null list.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    valid = c.rlike(rf"(?s)^\{{(?:(?:{_ELEMENT})(?:,(?:{_ELEMENT}))*+)?+\}}\z")
+    checked = F.when(valid, c).otherwise(F.raise_error(F.concat(F.lit("malformed array text: "), F.substring(c, 1, 200))))
+
+    def element(x: Column) -> Column:
+        inner = F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), r"(?s)\\(.)", "$1")
+        return F.when(x.startswith('"'), inner).when(F.upper(x) != "NULL", x)
+
+    found = F.regexp_extract_all(checked, F.lit(f"(?s)({_ELEMENT})"), F.lit(1))
+    return F.when(c.isNotNull(), F.transform(found, element))

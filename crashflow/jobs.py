@@ -18,10 +18,15 @@ from crashflow.operators.versions import latest_version_summary, latest_versions
 from crashflow.plans import analytics as an
 from crashflow.plans import approx as ap
 from crashflow.plans import black_spots as bs
+from crashflow.plans import camera_effect as ce
+from crashflow.plans import deliveries as dl
+from crashflow.plans import forecast as fc
 from crashflow.plans import history as hs
+from crashflow.plans import linkage as lk
 from crashflow.plans import placement as pl
 from crashflow.plans import province as pv
 from crashflow.plans import sites as st
+from crashflow.plans import sketches as sk
 from crashflow.plans import feeds as fd
 from crashflow.plans.current_table import merge_files_in_order
 from crashflow.plans import model as md
@@ -29,8 +34,8 @@ from crashflow.plans import model_selection as ms
 from crashflow.plans import warehouse as wh
 from crashflow.plans.refresh import publish_star
 from crashflow.schemas import FACT_COLUMNS, ODS_CHECKED_COLUMNS
-from crashflow.sources.relational import JDBC_TABLE_SETTING, JDBC_URL_SETTING, write_relational
-from crashflow.sources.tables import accident_feed, files_version, feature_lines, road_sites, site_history
+from crashflow.sources.relational import JDBC_TABLE_SETTING, JDBC_URL_SETTING, read_query, write_relational
+from crashflow.sources.tables import accident_feed, files_version, feature_lines, read_table, road_sites, site_history
 
 # ---------------------------------------------------------------- layers
 
@@ -112,6 +117,15 @@ def export_staging_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def import_staging_text(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Replace the typed staging table with the result of a SQL query over a staging table of text columns.
+
+    Text that cannot be read fails the run and leaves the previous staging table in place.
+    """
+    imported = wh.import_text(read_query(spark, query, **tables))
+    return wh.staging_text(replace_table(spark, layer_root(spark, "imported_staging"), "staging", imported))
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -272,6 +286,17 @@ def validate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.validate_features(feed)
 
 
+def feed_delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of both feeds that are missing, incomplete, unannounced or overtaken by a later month's file."""
+    feeds = [accident_feed(spark, tables_dir), feature_lines(spark, tables_dir)]
+    return dl.feed_delivery_check(feeds, read_table(spark, tables_dir, "feed_landings"))
+
+
+def cross_feed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the province's accident register and the city accidents that they describe."""
+    return lk.cross_feed_matches(accident_feed(spark, tables_dir), read_table(spark, tables_dir, "province_register"))
+
+
 def upsert_current_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every landed file in landing order into a current-accidents table.
 
@@ -331,6 +356,17 @@ def camera_sites_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.camera_sites_history(accident_feed(spark, tables_dir), road_sites(spark, tables_dir), site_history(spark, tables_dir))
 
 
+def camera_effect_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents near new cameras, and those expected there without them; the overall ratio is published beside it."""
+    store = RunStore(spark, layer_root(spark, "camera_effect"))
+    return ce.camera_effect_adjusted(store, accident_feed(spark, tables_dir), road_sites(spark, tables_dir), site_history(spark, tables_dir))
+
+
+def accident_location_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected accidents per grid cell in the last year and in the next; models and errors are published beside it."""
+    return fc.accident_location_forecast(RunStore(spark, layer_root(spark, "forecast")), accident_feed(spark, tables_dir))
+
+
 def validate_road_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated, conflicting or incomplete road-site rows."""
     return st.validate_road_sites(road_sites(spark, tables_dir))
@@ -339,6 +375,15 @@ def validate_road_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- estimates
 
 approx_distinct_accidents = _feed_job(ap.approx_distinct_accidents, "Estimated distinct accident ids per district.")
+
+
+def dashboard_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries of the ids delivered per district and month, and distinct accidents answered from them."""
+    store = RunStore(spark, new_work_dir(spark, "sketches"))
+    sk.add_deliveries(store, accident_feed(spark, tables_dir))
+    return sk.distinct_accidents(store)
+
+
 approx_experience_quantiles = _feed_job(ap.approx_experience_quantiles, "Estimated driver experience percentiles per district.")
 approx_top_models = _feed_job(ap.top_models, "Vehicle models with at least 1% of all vehicles.")
 

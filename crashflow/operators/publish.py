@@ -79,6 +79,14 @@ class RunStore:
             raise FileNotFoundError(f"no committed run under {self.root}")
         return self.spark.read.parquet(self.table_path(run_id, table))
 
+    def read_all(self, table: str) -> DataFrame:
+        """``table`` of all committed runs together, for tables that every run adds to."""
+        commits = read_log(self.spark, f"{self.root}/_commits", "run_id string, tables string, committed_at double")
+        runs = [r["run_id"] for r in commits.select("run_id").distinct().collect()]
+        if not runs:
+            raise FileNotFoundError(f"no committed run under {self.root}")
+        return self.spark.read.parquet(*[self.table_path(run_id, table) for run_id in sorted(runs)])
+
 
 def replace_table(spark: SparkSession, root: str, table: str, df: DataFrame) -> DataFrame:
     """Replace ``table`` under ``root`` whole: write a new run, then publish it."""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashflow.functions.text import array_text, json_text, number_array_text, parse_json_text
+from crashflow.functions.text import array_text, json_text, number_array_text, parse_array_text, parse_json_text
 from crashflow.functions.values import strict_double, strict_long
 from crashflow.operators.checks import KeyViolation, dangling_keys, repeated_keys
 from crashflow.operators.numbering import number_rows
@@ -87,6 +87,21 @@ def export_text(staging: DataFrame) -> DataFrame:
     return staging.select(*cols)
 
 
+def import_text(exported: DataFrame) -> DataFrame:
+    """Typed staging rows from the form that ``export_text`` gives; text that cannot be read fails the query."""
+    cols = []
+    for c in STAGING_COLUMNS:
+        if c in NESTED_LISTS:
+            cols.append(parse_json_text(c, STAGING_LISTS[c]).alias(c))
+        elif c in PLAIN_LISTS:
+            cols.append(parse_array_text(c).alias(c))
+        elif c == "geometry_coordinates":
+            cols.append(F.transform(parse_array_text(c), lambda x: strict_double(x, "coordinate")).alias(c))
+        else:
+            cols.append(F.col(c))
+    return exported.select(*cols)
+
+
 # ---------------------------------------------------------------- ODS
 
 
