@@ -163,9 +163,12 @@ def common_subsequence(words: list[int], places: dict[int, int], length: int) ->
     return length - row.bit_count()
 
 
-def holds_run(words: list[int], run: list[int]) -> bool:
-    """Whether ``run`` occurs in ``words`` as it stands."""
-    return any(words[i : i + len(run)] == run for i in range(len(words) - len(run) + 1))
+def word_places(words: list[int]) -> dict[int, int]:
+    """The positions of each word as a bit set."""
+    bits: dict[int, int] = {}
+    for i, word in enumerate(words):
+        bits[word] = bits.get(word, 0) | 1 << i
+    return bits
 
 
 def benchmark_matches(
@@ -174,8 +177,9 @@ def benchmark_matches(
     least_cosine: float = 0.4,
     least_part: float = 0.4,
     strong_share: float = 0.8,
-    weak_share: float = 0.6,
-    answer_words: int = 4,
+    weak_share: float = 0.55,
+    answer_share: float = 0.5,
+    answer_words: int = 8,
     passages_per_block: int = 4000,
 ) -> DataFrame:
     """Benchmark items that documents contain: ``doc_id``, ``item_id``, ``share``.
@@ -185,8 +189,10 @@ def benchmark_matches(
     cosine of ``least_cosine`` with a passage of the item and reach
     ``least_part`` of that passage's length in its direction, so that a single
     shared word is not enough.  A match needs ``strong_share``, or
-    ``weak_share`` and the item's answer: its ``answer`` column or else its
-    last ``answer_words`` words.  ``benchmark`` has ``item_id`` and ``text``
+    ``weak_share`` and, also in order, ``answer_share`` of the item's answer:
+    its ``answer`` column or else its last ``answer_words`` words.  That finds
+    items with up to a third of their words replaced; passages that merely share
+    common words stay below half.  ``benchmark`` has ``item_id`` and ``text``
     and is searched in blocks of about ``passages_per_block`` item passages,
     which bounds what is sent to the tasks.  Items without words are ignored; null and empty
     documents match nothing; equal rows match alike.
@@ -198,7 +204,7 @@ def benchmark_matches(
     found = None
     for block in range(blocks):
         items = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-        matches = _block_matches(docs, items, least_cosine, least_part, strong_share, weak_share, answer_words)
+        matches = _block_matches(docs, items, least_cosine, least_part, strong_share, weak_share, answer_share, answer_words)
         found = matches if found is None else found.union(matches)
     return found
 
@@ -210,6 +216,7 @@ def _block_matches(
     least_part: float,
     strong_share: float,
     weak_share: float,
+    answer_share: float,
     answer_words: int,
 ) -> DataFrame:
     schema = "doc_id long, item_id long, share double"
@@ -222,12 +229,8 @@ def _block_matches(
         other = len(space.vocabulary)
         scale = np.linalg.norm(space.placed, axis=1)
         directions = (space.placed / np.maximum(scale, 1e-12)[:, None]).T
-        places = []
-        for words in space.item_words:
-            bits: dict[int, int] = {}
-            for i, word in enumerate(words):
-                bits[word] = bits.get(word, 0) | 1 << i
-            places.append(bits)
+        places = [word_places(words) for words in space.item_words]
+        answers = [word_places(words) for words in space.answers]
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
@@ -255,7 +258,9 @@ def _block_matches(
                     # Words may be missing before the passage or added behind it.
                     words = ids[max(0, low - size) : max(0, low + 2 * STEP_WORDS + size)].tolist()
                     share = common_subsequence(words, places[item], size) / size
-                    if share >= strong_share or share >= weak_share and holds_run(words, space.answers[item]):
+                    answer = len(space.answers[item])
+                    answered = share >= weak_share and common_subsequence(words, answers[item], answer) >= answer_share * answer
+                    if share >= strong_share or answered:
                         best[item] = max(share, best.get(item, 0))
                 rows += [(doc_id, space.item_ids[i], s) for i, s in best.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "share"])

@@ -2,12 +2,14 @@
 
 import collections
 import hashlib
+import os
 import random
 import textwrap
 
 import numpy as np
 import pytest
 import xxhash
+from conftest import data_dir
 from pyspark.sql import functions as F
 
 from crashflow.llm import decontamination, license_scan, mixing, personal_data, quality, secret_scan, simhash
@@ -211,6 +213,28 @@ def test_long_benchmark_items_are_found(spark):
         assert {(r["doc_id"], r["item_id"], r["share"]) for r in got} == {(i, i, 1.0) for i, _ in items}
 
 
+def test_edited_benchmark_items_are_found(spark):
+    """Items with a fifth and with 30% of their words replaced are found in real surroundings, and clean documents are left alone."""
+    rnd = random.Random(12)
+    tables = [spark.read.parquet(os.path.join(data_dir("sf0.01"), f"{t}.parquet")) for t in ("documents", "benchmark")]
+    items = {r["item_id"]: r["text"] for r in tables[1].collect() if r["item_id"] is not None and r["text"]}
+    texts = [" ".join(decontamination.normal_words(r["text"])) for r in tables[0].collect()]
+    clean = [t for t in texts if not any(" ".join(decontamination.normal_words(i)) in t for i in items.values())]
+    words = [w for t in clean[:300] for w in t.split()]
+
+    def edited(text, share):
+        return " ".join(rnd.choice(words) if rnd.random() < share else w for w in text.split())
+
+    copies = [(share, item) for share in (0.2, 0.3) for item in rnd.choices(sorted(items), k=150)]
+    docs = [(i, " ".join([*rnd.choices(words, k=rnd.randrange(100)), edited(items[item], share), *rnd.choices(words, k=60)])) for i, (share, item) in enumerate(copies)]
+    docs += [(1000 + i, t) for i, t in enumerate(clean)]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_matches(doc_frame(spark, docs).repartition(8), tables[1]).collect()}
+    for share in (0.2, 0.3):
+        wanted = [(i, item) for i, (s, item) in enumerate(copies) if s == share]
+        assert sum(pair in found for pair in wanted) >= 0.9 * len(wanted)
+    assert len({i for i, _ in found if i >= 1000}) <= 0.002 * len(clean)
+
+
 def test_licenses(spark):
     docs = doc_frame(spark, [(1, "Text.\nReleased under the MIT License."), (2, "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0"), (3, None), (4, "the license of the work")])
     got = license_scan.license_notices(docs, license_scan.notice_templates(spark)).collect()
