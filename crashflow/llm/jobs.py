@@ -22,7 +22,6 @@ from crashflow.llm import (
     vector_search,
     word_repeats,
 )
-from crashflow.llm.storage import stored
 from crashflow.sources.tables import read_table
 
 
@@ -33,10 +32,10 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strings in all documents that may be secrets, judged by a forest trained on the clear cases among them."""
+    """Strings in all documents that may be secrets, judged by a forest trained on labelled findings."""
     docs = read_table(spark, tables_dir, "documents")
-    found = stored(secret_scan.candidates(docs, secret_scan.common_words(docs)), "secret-candidates")
-    return secret_scan.scan_secrets(found, secret_scan.sure_findings(found))
+    words = secret_scan.common_words(docs)
+    return secret_scan.scan_secrets(secret_scan.candidates(docs, words), secret_scan.labelled_findings(spark, words))
 
 
 def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -263,11 +263,40 @@ def test_secrets(spark):
 
     rows = [(i, f'set token = "{key()}" now') for i in range(40)] + [(i, f"see page/of/long-names-{i}/index.html there") for i in range(40, 80)]
     rows += [(80, None), (81, "")]
-    found = secret_scan.candidates(doc_frame(spark, rows), ["page", "long", "names", "index"])
-    got = {r["doc_id"]: r["is_secret"] for r in secret_scan.scan_secrets(found, secret_scan.sure_findings(found)).collect()}
+    words = ["page", "long", "names", "index"]
+    found = secret_scan.candidates(doc_frame(spark, rows), words)
+    got = {r["doc_id"]: r["is_secret"] for r in secret_scan.scan_secrets(found, secret_scan.labelled_findings(spark, words)).collect()}
     assert got == {i: i < 40 for i in range(80)}
 
 
+def test_secrets_are_told_from_hashes_ids_and_calls(spark):
+    # All keys are made up for the test; none of these sentences is among the labelled lines.
+    rnd = random.Random(21)
+
+    def drawn(signs, size):
+        return "".join(rnd.choices(signs, k=size))
+
+    letters, digits = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "0123456789abcdef"
+    forms = {
+        "github": (1, lambda: f"my old ghp_{drawn(letters, 36)} was in that file"),
+        "key id": (1, lambda: f"someone found AKIA{drawn(letters[26:52] + '234567', 15)}7 in the log"),
+        "bearer": (1, lambda: f"> Authorization: Bearer {drawn(letters, 50)}"),
+        "config": (1, lambda: f"  service_secret: \"{drawn(letters, 28)}\""),
+        "commit": (0, lambda: f"commit: {drawn(digits, 40)}"),
+        "request": (0, lambda: f'request_id = "{drawn(digits, 32)}"'),
+        "call": (0, lambda: "token = get_token2(user)"),
+        "hash": (0, lambda: f"SHA-256 {drawn(digits, 64)} of the download"),
+    }
+    cases = [(name, label, line()) for name, (label, line) in forms.items() for _ in range(30)]
+    words = ["that", "file", "download", "user", "found", "name"]
+    found = secret_scan.candidates(doc_frame(spark, [(i, f"Some text.\n{line}\nMore of it.") for i, (_, _, line) in enumerate(cases)]), words)
+    judged = collections.Counter()
+    for r in secret_scan.scan_secrets(found, secret_scan.labelled_findings(spark, words)).collect():
+        name, label, _ = cases[r["doc_id"]]
+        judged[name] += r["is_secret"]
+    assert all(judged[name] >= 27 if label else judged[name] <= 3 for name, (label, _) in forms.items()), judged
+
+
 def test_secrets_in_unquoted_assignments(spark):
     rnd = random.Random(11)
 
@@ -283,8 +312,9 @@ def test_secrets_in_unquoted_assignments(spark):
         start = form.index("{")
         want[i] = (start, start + len(value) + 2 * ("==" in form), True)
     rows += [(i, f"see page/of/long-names-{i}/index.html there") for i in range(40, 80)]
-    found = secret_scan.candidates(doc_frame(spark, rows), ["page", "long", "names", "index"])
-    judged = secret_scan.scan_secrets(found, secret_scan.sure_findings(found)).where("doc_id < 40").collect()
+    words = ["page", "long", "names", "index"]
+    found = secret_scan.candidates(doc_frame(spark, rows), words)
+    judged = secret_scan.scan_secrets(found, secret_scan.labelled_findings(spark, words)).where("doc_id < 40").collect()
     assert {r["doc_id"]: (r["start"], r["end"], r["is_secret"]) for r in judged} == want and len(judged) == 40
 
 
@@ -303,6 +333,7 @@ def test_short_and_odd_secrets(spark):
     rows = [(i, text) for i, (text, _) in enumerate(cases)]
     rows += [(i, f'set token = "{rnd.getrandbits(160):040x}" now') for i in range(20, 60)]
     rows += [(i, f"see page/of/long-names-{i}/index.html there") for i in range(60, 100)]
-    found = secret_scan.candidates(doc_frame(spark, rows), ["page", "long", "names", "index"])
-    got = {r["doc_id"]: r["is_secret"] for r in secret_scan.scan_secrets(found, secret_scan.sure_findings(found)).collect()}
+    words = ["page", "long", "names", "index"]
+    found = secret_scan.candidates(doc_frame(spark, rows), words)
+    got = {r["doc_id"]: r["is_secret"] for r in secret_scan.scan_secrets(found, secret_scan.labelled_findings(spark, words)).collect()}
     assert got == {i: i < 60 for i, _ in rows}
