@@ -44,9 +44,9 @@ def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data in every document, by patterns and by a sequence model trained on the corpus's own lines."""
+    """Personal data in every document, by patterns and by a sequence model trained on labelled lines."""
     docs = read_table(spark, tables_dir, "documents")
-    return personal_data.personal_data(docs, personal_data.labelled_texts(docs))
+    return personal_data.personal_data(docs, personal_data.labelled_lines())
 
 
 def grade_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,18 +3,21 @@
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers in their usual written forms.  A linear-chain conditional random
 field over the shapes of words and of their neighbours, trained from a small
-labelled table, finds further ones that the patterns miss.  Every such span
-holds a digit or an ``@``, so only stretches of words with one are decoded;
-all other words are known to be outside.
+labelled table, finds further ones that the patterns miss, such as phone
+numbers without a country code, IPv6 addresses and spelled-out mail addresses.
+Every such span holds a digit, an ``@`` or a spelled-out sign, so only the
+words around one are decoded; all other words are known to be outside.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib import resources
 
 import numpy as np
 import pandas as pd
@@ -34,10 +37,18 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SIGNS = re.compile(r"[0-9@]")
-# Stretches of neighbouring words that all hold a digit or an @.
-STRETCH = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*(?:[^\S\n]+[^\s0-9@]*[0-9@]\S*)*")
+# A digit, an @, or either sign of a mail address spelled out.
+HINT = re.compile(r"[0-9@]|[(\[{<](?:at|dot)[)\]}>]|\bdot\b", re.IGNORECASE)
+LINE = re.compile(r"[^\n]+")
 WORD = re.compile(r"\S+")
-FEATURES = 1 << 14
+# Plain words on either side of a hint that are decoded with it.
+AROUND = 4
+# How far the words lie apart that decide on each other's kind.
+REACH = 3
+FEATURES = 1 << 16
+# How often each line of the labelled texts is used, with new values.
+LINE_COPIES = 12
+MARKED = re.compile("⟦([a-z]+):([^⟧]*)⟧")
 MARKS = ".,;:!?\"'()[]{}<>*$%&#|"
 
 
@@ -78,19 +89,27 @@ def pattern_spans(text: str | None) -> list[Span]:
     return spans
 
 
-def _feature(kind: str, value: str) -> int:
-    return xxhash.xxh32_intdigest(f"{kind}={value}".encode("utf-8", "surrogatepass")) % FEATURES
+def word_features(word: str) -> np.ndarray:
+    """Hashed features of a word's shape, one row for each place it can have beside the word to judge."""
+    core = word.strip(MARKS)
+    shape = re.sub("[A-Za-z]", "a", re.sub("[0-9]", "0", core))
+    traits = (
+        shape,
+        re.sub(r"(.)\1+", r"\1", shape),
+        core.lower() if core.isalpha() else "",
+        re.sub(r"\w+", "a", core),
+        f"{min(core.count(':'), 4)} {bool(re.search('[0-9][a-f]|[a-f][0-9]', core))}",
+        str(sum(c.isdigit() for c in core)),
+        "".join(c if c in MARKS else "" for c in (word[:1], word[-1:])),
+    )
+    keys = [f"{kind}={trait}".encode("utf-8", "surrogatepass") for kind, trait in enumerate(traits)]
+    return np.array([[xxhash.xxh32_intdigest(k, seed=place) % FEATURES for k in keys] for place in range(2 * REACH + 1)])
 
 
-def word_features(words: list[str], place: int) -> list[int]:
-    """Hashed shape features of a word and of its neighbours in the stretch."""
-    found = [_feature("always", "")]
-    for name, at in (("here", place), ("before", place - 1), ("after", place + 1)):
-        word = words[at].strip(MARKS)[:64] if 0 <= at < len(words) else ""
-        shape = re.sub("[A-Za-z]", "a", re.sub("[0-9]", "0", word))
-        found += [_feature(name, shape), _feature(name + "-short", re.sub(r"(.)\1+", r"\1", shape))]
-    digits = sum(c.isdigit() for c in words[place])
-    return found + [_feature("digits", str(min(digits, 20))), _feature("signs", "".join(sorted(set(re.sub(r"\w", "", words[place])))))]
+def _beside(rows: np.ndarray) -> np.ndarray:
+    """For each word of a stretch, what it and its neighbours say at their places; both ends are padded by ``REACH``."""
+    length = rows.shape[-3] - 2 * REACH
+    return np.stack([rows[..., place : place + length, place, :] for place in range(2 * REACH + 1)], axis=-2)
 
 
 @dataclass
@@ -101,10 +120,26 @@ class SpanModel:
     moves: np.ndarray
 
 
-def stretches(text: str) -> Iterator[tuple[int, list[re.Match]]]:
-    """Start and words of each stretch to decode."""
-    for found in STRETCH.finditer(text):
-        yield found.start(), list(WORD.finditer(found[0]))
+def stretches(text: str) -> Iterator[list[re.Match]]:
+    """The words of each stretch to decode: hints and the plain words around them, within a line."""
+    for line in LINE.finditer(text):
+        if not HINT.search(text, *line.span()):
+            continue
+        words: list[re.Match] = []
+        plain = None  # plain words since the last hint
+        for word in WORD.finditer(text, *line.span()):
+            words.append(word)
+            if HINT.search(word[0]):
+                plain = 0
+            elif plain is None:
+                del words[:-AROUND]
+            else:
+                plain += 1
+                if plain == 2 * AROUND:
+                    yield words[:-AROUND]
+                    words, plain = words[-AROUND:], None
+        if plain is not None:
+            yield words[: len(words) - max(0, plain - AROUND)]
 
 
 def _forward(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -115,40 +150,53 @@ def _forward(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     return np.stack(alpha, axis=1)
 
 
-def train_spans(labelled: pd.DataFrame, steps: int = 150, penalty: float = 1e-3) -> SpanModel:
+def train_spans(labelled: pd.DataFrame, steps: int = 100, penalty: float = 3e-5, least: int = 4) -> SpanModel:
     """Fit the chain to a small table of ``text`` and ``spans`` (lists of kind, start, end).
 
-    A word belongs to a span that covers its middle.  An empty table gives a
-    model that finds nothing.
+    A word belongs to a span that covers its middle.  Features seen fewer than
+    ``least`` times get no weight, since they would only be learned by heart.
+    An empty table gives a model that finds nothing.
     """
     size = len(KINDS) + 1
     model = SpanModel(np.zeros((FEATURES, size)), np.zeros((size, size)))
     by_length: dict[int, list] = defaultdict(list)
+    known = {"": 0}
     for text, spans in zip(labelled["text"], labelled["spans"], strict=True):
-        for start, words in stretches(text):
-            middles = [start + (w.start() + w.end()) // 2 for w in words]
+        for words in stretches(text or ""):
+            middles = [(w.start() + w.end()) // 2 for w in words]
             kinds = [next((k for k, a, b in spans if a <= m < b), OUTSIDE) for m in middles]
-            plain = [w[0] for w in words]
-            by_length[len(words)].append(([word_features(plain, i) for i in range(len(plain))], kinds))
-    batches = [(np.array([f for f, _ in b]), np.array([k for _, k in b])) for b in by_length.values()]
-    total = sum(k.size for _, k in batches)
-    if not total:
+            numbers = [known.setdefault(w[0], len(known)) for w in words]
+            by_length[len(words)].append(([0] * REACH + numbers + [0] * REACH, kinds))
+    if not by_length:
         model.emissions[:, OUTSIDE] = 1.0
         return model
+    # Each distinct word has one cell per place, whose features are scored once a step.
+    features = np.stack([word_features(w) for w in known])
+    cells = np.arange(features.shape[0] * features.shape[1]).reshape(features.shape[:2] + (1,))
+    batches = [(_beside(cells[np.array([n for n, _ in b])])[..., 0], np.array([k for _, k in b])) for b in by_length.values()]
+    total = sum(k.size for _, k in batches)
+    uses = np.bincount(np.concatenate([near.ravel() for near, _ in batches]), minlength=cells.size)
+    rare = np.bincount(features.ravel(), np.repeat(uses, features.shape[2]), FEATURES) < least
     squares = [np.full_like(model.emissions, 1e-8), np.full_like(model.moves, 1e-8)]
     for _ in range(steps):
         slopes = [penalty * model.emissions, penalty * model.moves]
-        for features, kinds in batches:
-            scores = model.emissions[features].sum(axis=2)
+        said = model.emissions[features].sum(axis=2).reshape(-1, size)
+        misses = np.zeros_like(said)
+        for near, kinds in batches:
+            scores = said[near].sum(axis=2)
             ahead = _forward(scores, model.moves)
             behind = _forward(scores[:, ::-1], model.moves.T)[:, ::-1] - scores
             whole = np.logaddexp.reduce(ahead[:, -1], axis=1)[:, None, None]
             miss = np.exp(ahead + behind - whole) - np.eye(size)[kinds]
-            np.add.at(slopes[0], features, miss[:, :, None, :] / total)
+            for kind in range(size):
+                misses[:, kind] += np.bincount(near.ravel(), np.repeat(miss[..., kind].ravel(), near.shape[2]), len(said))
             if kinds.shape[1] > 1:
                 pair = ahead[:, :-1, :, None] + model.moves + (scores + behind)[:, 1:, None, :] - whole[..., None]
                 slopes[1] += np.exp(pair).sum(axis=(0, 1)) / total
                 np.add.at(slopes[1], (kinds[:, :-1], kinds[:, 1:]), -1 / total)
+        for kind in range(size):
+            slopes[0][:, kind] += np.bincount(features.ravel(), np.repeat(misses[:, kind] / total, features.shape[2]), FEATURES)
+        slopes[0][rare] = 0
         for part, slope, square in zip((model.emissions, model.moves), slopes, squares, strict=True):
             square += slope**2
             part -= 0.3 * slope / np.sqrt(square)
@@ -171,36 +219,40 @@ def decode(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
 def model_spans(texts: list[str | None], model: SpanModel) -> list[list[Span]]:
     """Spans of each text by the model: neighbouring words of one kind, without outer marks."""
     by_length: dict[int, list] = defaultdict(list)
-    known: dict[tuple, np.ndarray] = {}
+    known: dict[str, np.ndarray] = {}
+
+    def weights(word: str) -> np.ndarray:
+        if word not in known:
+            known[word] = model.emissions[word_features(word)].sum(axis=1)
+        return known[word]
+
     for row, text in enumerate(texts):
-        if text and SIGNS.search(text):
-            for start, words in stretches(text):
-                plain = [w[0] for w in words]
-                scores = []
-                for i in range(len(plain)):
-                    near = tuple(plain[max(0, i - 1) : i + 2]), i > 0
-                    if near not in known:
-                        known[near] = model.emissions[word_features(plain, i)].sum(axis=0)
-                    scores.append(known[near])
-                by_length[len(words)].append((row, start, words, scores))
+        for words in stretches(text or ""):
+            edge = [weights("")] * REACH
+            scores = _beside(np.stack([*edge, *(weights(w[0]) for w in words), *edge])).sum(axis=1)
+            by_length[len(words)].append((row, [w.span() for w in words], scores))
     spans: list[list[Span]] = [[] for _ in texts]
     for group in by_length.values():
         kinds = decode(np.array([scores for *_, scores in group]), model.moves)
-        for (row, start, words, _), path in zip(group, kinds.tolist(), strict=True):
+        for (row, words, _), path in zip(group, kinds.tolist(), strict=True):
             first = 0
             for last in range(1, len(path) + 1):
                 if last == len(path) or path[last] != path[first]:
                     if path[first] != OUTSIDE:
-                        a, b = words[first].start() + start, words[last - 1].end() + start
-                        held = texts[row][a:b]
-                        a += len(held) - len(held.lstrip(MARKS.replace("(", "")))
-                        b -= len(held) - len(held.rstrip(MARKS))
-                        if a < b:
+                        a, b = _trimmed(texts[row], words[first][0], words[last - 1][1])
+                        if HINT.search(texts[row], a, b):
                             spans[row].append((path[first], a, b))
                     first = last
     return spans
 
 
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without outer marks; a bracket that closes within it stays."""
+    held = text[start:end].rstrip(MARKS)
+    inner = held.lstrip(MARKS if held.find(")") < 0 else MARKS.replace("(", ""))
+    return start + len(held) - len(inner), start + len(held)
+
+
 def find_spans(texts: list[str | None], model: SpanModel) -> tuple[list[list[Span]], list[list[Span]]]:
     """Pattern spans of each text, and all spans: the model adds those that touch no pattern span."""
     base = [pattern_spans(t) for t in texts]
@@ -217,6 +269,25 @@ def written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans)
 
 
+def labelled_lines(copies: int = LINE_COPIES, seed: int = 4) -> pd.DataFrame:
+    """Made-up lines as ``text`` with the ``spans`` of the personal data in them, between some plain words."""
+    rnd = random.Random(seed)
+    plain = ["".join(rnd.choice(["bcdfglmnprst", "aeiou"][i % 2]) for i in range(rnd.randrange(2, 10))) for _ in range(400)]
+    draws = {"#": lambda: rnd.choice("0123456789"), "~": lambda: rnd.choice(plain), "^": lambda: f"{rnd.getrandbits(16):x}"}
+    rows = []
+    for line in (resources.files("crashflow.llm") / "labelled_personal_data.txt").read_text(encoding="utf-8").splitlines():
+        for _ in range(0 if line.startswith("# ") else copies):
+            sides = [" ".join(rnd.choices(plain, k=rnd.randrange(5))) for _ in range(2)]
+            drawn = re.sub("[#~^]", lambda sign: draws[sign[0]](), f"{sides[0]} {line} {sides[1]}")
+            text, spans, at = "", [], 0
+            for found in MARKED.finditer(drawn):
+                text += drawn[at : found.start()]
+                spans.append((KINDS.index(found[1]), len(text), len(text) + len(found[2])))
+                text, at = text + found[2], found.end()
+            rows.append((text + drawn[at:], spans))
+    return pd.DataFrame(rows, columns=["text", "spans"])
+
+
 def labelled_texts(docs: DataFrame, rows: int = 600) -> pd.DataFrame:
     """A small labelled table from the documents themselves: lines with digits and their pattern spans.
 

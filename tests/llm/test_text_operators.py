@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 import textwrap
 
 import numpy as np
@@ -178,7 +179,7 @@ def test_personal_data(spark):
         "jo.doe+x@mail.example.org", "10.0.0.255", "4111 1111 1111 1111", "+1 (202) 555-0143",
     ]
     docs = doc_frame(spark, [(1, text), (2, None), (3, ""), (4, "nothing in 12 words"), (5, "9" * 20000 + " " + "a" * 20000)])
-    labelled = personal_data.labelled_texts(docs)
+    labelled = personal_data.labelled_lines()
     got = {r["doc_id"]: r for r in personal_data.personal_data(docs, labelled).collect()}
     assert (got[1]["n_email"], got[1]["n_ip"], got[1]["n_card"], got[1]["n_phone"]) == (1, 1, 1, 1)
     assert got[2]["base_sha256"] == hashlib.sha256(b"").hexdigest() and got[2]["spans"] == ""
@@ -186,6 +187,55 @@ def test_personal_data(spark):
     assert "[email]" in masked[1] and "jo.doe" not in masked[1] and masked[2] is None and masked[4] == "nothing in 12 words"
 
 
+def test_personal_data_patterns_equal_plain_ones():
+    rnd = random.Random(6)
+    plain = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(part) <= 255 for part in t.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda t: 16 <= sum(c.isdigit() for c in t) <= 19 and personal_data.luhn(re.sub("[^0-9]", "", t))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 8 <= sum(c.isdigit() for c in t) <= 15),
+    ]
+    pieces = ["a", "b.c", "@", ".", "-", "+", " ", "(", ")", "1", "25", "256", "10.0.0.", "4111", "1111 1111", "555-0143", "é", "\n"]
+    for _ in range(4000):
+        text = "".join(rnd.choices(pieces, k=rnd.randrange(25)))
+        want = [(k, *m.span()) for k, (pattern, fits) in enumerate(plain) for m in re.finditer(pattern, text) if fits(m[0])]
+        assert personal_data.pattern_spans(text) == want
+
+
+def test_personal_data_beyond_the_patterns():
+    """Lines made up for the test, with other words around the values than the labelled lines have."""
+    rnd = random.Random(7)
+    words = "people often went there because nobody else could help them with their house garden music river letter question".split()
+
+    def digits(form):
+        return re.sub("#", lambda _: rnd.choice("0123456789"), form)
+
+    def groups(count):
+        return ":".join(f"{rnd.getrandbits(16):x}" for _ in range(count))
+
+    held = [
+        lambda: digits("(###) ###-####"), lambda: digits("###-###-####"), lambda: digits("8 (###) ###-##-##"),
+        lambda: groups(8), lambda: "2001:db8::" + groups(3),
+        lambda: "{} at {} dot com".format(*rnd.sample(words, 2)), lambda: "{}.{} (at) {} (dot) net".format(*rnd.sample(words, 3)),
+    ]
+    harmless = [
+        lambda: digits("order ################"), lambda: digits("################"), lambda: digits("order no. ###-####-###"),
+        lambda: digits("order number ##########"), lambda: digits("ISBN 978-#-###-#####-#"), lambda: digits("20##-0#-1# at 1#:##:##"),
+        lambda: digits("$##,###.##"), lambda: digits("release #.#.##"), lambda: digits("in 19##"), lambda: "the dot at the end",
+    ]
+    model = personal_data.train_spans(personal_data.labelled_lines())
+    for make in held + harmless:
+        right = 0
+        for _ in range(40):
+            value = make()
+            text = " ".join([*rnd.choices(words, k=6), value, *rnd.choices(words, k=6)])
+            found = [text[a:b] for _, a, b in personal_data.model_spans([text], model)[0]]
+            right += found == ([value] if make in held else [])
+        assert right >= 36, value
+    untrained = personal_data.train_spans(personal_data.labelled_lines(copies=0))
+    assert personal_data.model_spans(["call (202) 555-0143", None, ""], untrained) == [[], [], []]
+
+
 def test_benchmark_items_are_found(spark):
     rnd = random.Random(8)
     vocabulary = [f"{a}{b}" for a in ("lor", "mip", "sud", "tar", "ven") for b in range(200)]
