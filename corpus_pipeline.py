@@ -59,7 +59,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind."""
-    return personal_data.masked(docs, personal_data.labelled_texts(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    return personal_data.masked(docs, personal_data.labelled_lines()).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
