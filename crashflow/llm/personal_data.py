@@ -288,20 +288,6 @@ def labelled_lines(copies: int = LINE_COPIES, seed: int = 4) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["text", "spans"])
 
 
-def labelled_texts(docs: DataFrame, rows: int = 600) -> pd.DataFrame:
-    """A small labelled table from the documents themselves: lines with digits and their pattern spans.
-
-    Half of the ``rows`` lines hold a known form and half hold none, so the
-    model also learns what numbers in plain text look like.
-    """
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).where("text rlike '[0-9@]' and length(text) < 5000")
-    sure = F.col("text").rlike(r"[A-Za-z0-9]@[A-Za-z0-9-]+\.[A-Za-z]|[0-9]+\.[0-9]+\.[0-9]+\.[0-9]|[0-9]{16}|\+[0-9][ ().0-9-]{7}")
-    halves = [lines.where(c).orderBy(F.xxhash64("text"), "text").limit(rows // 2) for c in (sure, ~sure)]
-    table = halves[0].union(halves[1]).toPandas()
-    table["spans"] = [pattern_spans(t) for t in table["text"]]
-    return table
-
-
 def personal_data(docs: DataFrame, labelled: pd.DataFrame) -> DataFrame:
     """Personal data of every document.
 
