@@ -19,6 +19,7 @@ from crashflow.plans import analytics as an
 from crashflow.plans import approx as ap
 from crashflow.plans import black_spots as bs
 from crashflow.plans import camera_effect as ce
+from crashflow.plans import circumstances as cc
 from crashflow.plans import deliveries as dl
 from crashflow.plans import forecast as fc
 from crashflow.plans import history as hs
@@ -182,6 +183,7 @@ nearby_object_counts = _feed_job(an.nearby_object_counts, "Accidents per nearby
 category_trend = _feed_job(an.category_trend, "Accident types year by year.")
 top_addresses_per_region = _feed_job(an.top_addresses_per_region, "Top five addresses per district.")
 accident_black_spots = _feed_job(bs.accident_black_spots, "Clusters of five or more accidents close together, per year.")
+fatal_circumstances = _feed_job(cc.fatal_circumstances, "Combinations of circumstances by how deadly they are.")
 hotspot_cells = _feed_job(an.hotspot_cells, "Accidents per 0.01-degree cell.")
 region_severity_rank = _feed_job(an.region_severity_rank, "Districts ranked by fatal share.")
 rolling_region_counts = _feed_job(an.rolling_region_counts, "Monthly and trailing-year accidents per district.")
