@@ -102,14 +102,19 @@ def meeting_bit(difference: Column, max_bits: int) -> Column:
 
 
 def fingerprint_links(marks: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct fingerprints at most ``max_bits`` bits apart, each once."""
+    """Pairs ``a`` < ``b`` of distinct fingerprints at most ``max_bits`` bits apart, each once.
+
+    A fingerprint has 64 signatures, but Spark judges the index by the size
+    of the fingerprints and would broadcast it from the driver's memory, so
+    the join asks for a shuffle.
+    """
     index = marks.select("fingerprint", F.explode(signatures(F.col("fingerprint"), max_bits)).alias("s"))
     left = index.select(F.col("fingerprint").alias("a"), "s.blank", "s.rest")
     right = index.select(F.col("fingerprint").alias("b"), "s.blank", "s.rest")
     difference = F.col("a").bitwiseXOR(F.col("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(difference) <= max_bits)
     same = (left["blank"] == right["blank"]) & (left["rest"] == right["rest"])
-    return left.join(right, same & near & (left["blank"] == meeting_bit(difference, max_bits))).select("a", "b")
+    return left.join(right.hint("merge"), same & near & (left["blank"] == meeting_bit(difference, max_bits))).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

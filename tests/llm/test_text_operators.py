@@ -105,6 +105,13 @@ def test_fingerprint_links_equal_brute_force(spark):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_fingerprint_signatures_are_never_broadcast(spark, capsys):
+    marks = spark.range(2).withColumnRenamed("id", "fingerprint")
+    simhash.fingerprint_links(marks, 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups(spark):
     rnd = random.Random(5)
     base = [" ".join(rnd.choices([f"w{i}" for i in range(500)], k=400)) for _ in range(5)]
