@@ -94,6 +94,9 @@ def candidate_pairs(records: DataFrame, accidents: DataFrame) -> DataFrame:
 
     Both sides meet by the hour, and by a grid cell where both positions are
     known.  The few rows without a position meet all others of their hours.
+    Every record is copied up to 135 times, which Spark's size estimates leave
+    out, so the joins ask for a shuffle; otherwise the copies would be
+    broadcast from the driver's memory.
     """
     grid = Grid(MOST_METRES, max_abs_lat(accidents))
     hour = F.floor(F.unix_seconds(F.col("t").cast("timestamp")) / 3600)
@@ -104,9 +107,9 @@ def candidate_pairs(records: DataFrame, accidents: DataFrame) -> DataFrame:
     a = accidents.select(hour.alias("hour"), F.struct("*").alias("a"), placed.alias("a_placed"))
     r_cells = r.where("r_placed").select("*", F.inline(grid.block(F.col("r.lat"), F.col("r.long"))))
     a_cells = a.where("a_placed").select("*", grid.lat_cell(F.col("a.lat")).alias("cell_lat"), grid.lon_cell(F.col("a.long")).alias("cell_lon"))
-    near = r_cells.join(a_cells, ["hour", "cell_lat", "cell_lon"]).select("r", "a")
-    unplaced = r.where("NOT r_placed").join(a, "hour").select("r", "a")
-    other = r.where("r_placed").join(a.where("NOT a_placed"), "hour").select("r", "a")
+    near = r_cells.join(a_cells.hint("merge"), ["hour", "cell_lat", "cell_lon"]).select("r", "a")
+    unplaced = r.where("NOT r_placed").join(a.hint("merge"), "hour").select("r", "a")
+    other = r.where("r_placed").join(a.where("NOT a_placed").hint("merge"), "hour").select("r", "a")
     return _compared(near.union(unplaced).union(other))
 
 

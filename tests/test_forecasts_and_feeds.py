@@ -196,3 +196,13 @@ def test_linkage_finds_the_same_events(spark):
     assert len({r["record_id"] for r in found}) == len({r["properties_id"] for r in found}) == len(found)
     assert all(0.5 <= r["probability"] <= 1 for r in found)
     assert lk.cross_feed_matches(feed_of(spark, []), table).count() == 0
+
+
+def test_copies_of_register_records_are_never_broadcast(spark, capsys):
+    rows = spark.range(1).selectExpr(
+        "id", "timestamp_ntz'2020-05-01 08:00:00' + make_dt_interval(id) AS t", "IF(id > 0, 55.7D, NULL) AS lat", "37.6D + id AS long",
+        "id AS injured", "id AS dead", "string(id) AS category", "array(string(id)) AS street", "string(id) AS house", "array(string(id)) AS brands",
+    )
+    lk.candidate_pairs(rows, rows).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 3 and "Broadcast" not in plan
