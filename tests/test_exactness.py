@@ -1,5 +1,6 @@
 """Rows made up for the tests: cases that real feeds hold and loose comparisons miss."""
 
+import gzip
 import uuid
 
 import pytest
@@ -13,7 +14,7 @@ from crashflow.operators.publish import RunStore, replace_table
 from crashflow.operators.versions import row_fingerprint
 from crashflow.plans.current_table import merge_files_in_order
 from crashflow.plans.province import classify_lines
-from crashflow.sources.geojson import read_feature_lines
+from crashflow.sources.geojson import read_feature_lines, read_geojson_feed
 from crashflow.sources.tables import accident_feed, read_log
 
 
@@ -89,3 +90,15 @@ def test_feature_lines(spark, tmp_path):
         (other / "a.ndjson").write_text(bad, encoding="utf-8")
         with pytest.raises(Exception, match="not one JSON object"):
             read_feature_lines(spark, str(tmp_path / f"bad{i}")).select("properties.id").collect()
+
+
+def test_gzipped_feed_files_keep_their_names(spark, tmp_path):
+    feature = '{"type":"Feature","properties":{"id":7}}'
+    texts = {"lines": feature, "documents": f'{{"type":"FeatureCollection","features":[{feature}]}}'}
+    for (name, text), read in zip(texts.items(), (read_feature_lines, read_geojson_feed), strict=True):
+        folder = tmp_path / name / "delivery" / "accidents"
+        folder.mkdir(parents=True)
+        (folder / "2020-01.geojson").write_text(text)
+        (folder / "2020-02.geojson.gz").write_bytes(gzip.compress(text.encode()))
+        rows = read(spark, str(tmp_path / name)).select("feed_file", "properties.id").collect()
+        assert sorted(map(tuple, rows)) == [("accidents/2020-01.geojson", 7), ("accidents/2020-02.geojson", 7)]
