@@ -4,6 +4,7 @@ An accident id comes again in a later file when the source revises it, and
 whole files are sometimes delivered twice.  These operators reduce the
 deliveries per id with one aggregation on the id, so a repeated id is
 combined map-side before the shuffle and never collected into one task.
+Where whole features are kept, only those of repeated ids are shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashflow.operators.repeats import split_repeated
+
 FEATURE_COLUMNS = ["type", "geometry", "properties"]
 
 
@@ -40,15 +43,18 @@ def latest_versions(feed: DataFrame, fields: list[Column] | None = None) -> Data
 
     Returns ``properties_id``, ``feed_file``, ``feed_time`` and the fields.
     """
-    if fields is None:
-        fields = [F.col(c) for c in FEATURE_COLUMNS]
+    known = feed.where(accident_id().isNotNull())
+    if fields is not None:
+        return _greatest_versions(known, fields)
+    features = [F.col(c) for c in FEATURE_COLUMNS]
+    once, others = split_repeated(known, accident_id())
+    single = once.select(accident_id().alias("properties_id"), "feed_time", "feed_file", *features)
+    return single.union(_greatest_versions(others, features))
+
+
+def _greatest_versions(feed: DataFrame, fields: list[Column]) -> DataFrame:
     picked = F.max(F.struct(F.col("feed_time").alias("feed_time"), F.col("feed_file").alias("feed_file"), *fields))
-    return (
-        feed.where(accident_id().isNotNull())
-        .groupBy(accident_id().alias("properties_id"))
-        .agg(picked.alias("_v"))
-        .select("properties_id", "_v.*")
-    )
+    return feed.groupBy(accident_id().alias("properties_id")).agg(picked.alias("_v")).select("properties_id", "_v.*")
 
 
 def latest_version_summary(feed: DataFrame) -> DataFrame:
@@ -104,7 +110,10 @@ def distinct_rows_with_copies(feed: DataFrame) -> DataFrame:
     """Collapse fully equal rows into one, counting the copies.
 
     Rows are compared on every column, nested lists element by element,
-    nulls equal to nulls.  Partial aggregation merges copies map-side.
+    nulls equal to nulls.  Rows that have no copy stay where they are.
     """
     cols = ["feed_file", "feed_time", *FEATURE_COLUMNS]
-    return feed.groupBy(*cols).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    once, others = split_repeated(feed.select(*cols), *[F.col(c) for c in cols])
+    return once.withColumn("copies", F.lit(1).cast("long")).union(
+        others.groupBy(*cols).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashflow.operators.repeats import split_repeated
 from crashflow.operators.versions import FEATURE_COLUMNS, accident_id
 from crashflow.plans.warehouse import flatten_features, staging_text
 from crashflow.schemas import STAGING_COLUMNS
@@ -15,12 +16,18 @@ def accident_history(feed: DataFrame) -> DataFrame:
 
     Rows valid at a time T are the staging table that the files landed up to
     T give.  Deliveries that change nothing continue the state before them;
-    the last state of an accident has no ``valid_to``.
+    the last state of an accident has no ``valid_to``.  An accident delivered
+    once has one state, so only the others are put in order.
     """
+    once, others = split_repeated(feed.where(accident_id().isNotNull()), accident_id())
+    single = staging_text(flatten_features(once, keep=["feed_time"]), extra=[F.col("feed_time").alias("valid_from")])
+    return single.withColumn("valid_to", F.lit(None).cast("timestamp")).union(_states_in_order(others))
+
+
+def _states_in_order(feed: DataFrame) -> DataFrame:
     delivered = F.max(F.struct("feed_file", *FEATURE_COLUMNS))
     versions = (
-        feed.where(accident_id().isNotNull())
-        .groupBy(accident_id().alias("properties_id"), "feed_time")
+        feed.groupBy(accident_id().alias("properties_id"), "feed_time")
         .agg(delivered.alias("_v"))
         .select("feed_time", "_v.*")
     )

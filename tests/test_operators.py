@@ -11,9 +11,10 @@ from crashflow.operators.checks import column_profile, dangling_keys, null_rejec
 from crashflow.operators.numbering import number_rows
 from crashflow.operators.proximity import nearest_point, nearest_site, sites_within
 from crashflow.operators.publish import RunStore
+from crashflow.operators.repeats import split_repeated
 from crashflow.operators.shape import drop_incomplete, flatten_structs
 from crashflow.operators.topk import top_k_per_group
-from crashflow.operators.versions import latest_versions
+from crashflow.operators.versions import distinct_rows_with_copies, latest_versions
 
 
 def test_number_rows_is_dense_and_ordered(spark):
@@ -44,6 +45,30 @@ def _feed(spark, rows):
     return spark.createDataFrame([(f, t, ty, ("Point", [37.6, 55.7]), p) for f, t, ty, p in rows], schema)
 
 
+def test_only_rows_of_repeated_keys_are_set_apart(spark):
+    keys = [*range(-500, 500), *range(0, 500, 10), None, None]
+    once, others = split_repeated(spark.createDataFrame([(k,) for k in keys], "k long").repartition(7), F.col("k"))
+    single, apart = [r["k"] for r in once.collect()], [r["k"] for r in others.collect()]
+    assert sorted(map(str, single + apart)) == sorted(map(str, keys))
+    repeated = {k for k in keys if keys.count(k) > 1}
+    assert repeated.isdisjoint(single) and repeated <= set(apart)
+    assert len(apart) <= 2 * len(repeated) + 5
+
+
+def test_features_delivered_once_are_not_shuffled(spark, tmp_path):
+    t = dt.datetime(2020, 1, 5)
+    rows = [("a", t, "Feature", (i % 990, "light", "North")) for i in range(1000)]
+    _feed(spark, rows).write.parquet(str(tmp_path / "feed"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    for reduced, count in ((latest_versions(feed), 990), (distinct_rows_with_copies(feed), 990)):
+        plan = reduced._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.startswith("Union")
+        # The branch of the features delivered once: it groups ids or hashes only.
+        branch = plan.split("\n+- ")[0]
+        assert not [line for line in branch.split("\n") if "Aggregate" in line and "geometry" in line]
+        assert reduced.count() == count
+
+
 def test_latest_versions_takes_the_latest_and_is_deterministic(spark):
     t1, t2 = dt.datetime(2020, 1, 5), dt.datetime(2020, 2, 5)
     rows = [
