@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crashflow.functions.values import haversine_m_py
 from crashflow.operators.checks import column_profile, dangling_keys, null_rejections, repeated_keys
 from crashflow.operators.numbering import number_rows
-from crashflow.operators.proximity import nearest_point, nearest_site, sites_within
+from crashflow.operators.proximity import nearest_point, nearest_site, pairs_within, searched_first, sites_within
 from crashflow.operators.publish import RunStore
 from crashflow.operators.repeats import split_repeated
 from crashflow.operators.shape import drop_incomplete, flatten_structs
@@ -148,6 +148,24 @@ def test_radius_join_equals_brute_force(spark):
         assert nearest[pid] == (within[0] if within else None)
 
 
+def test_pairs_within_equal_brute_force(spark):
+    pts, sites = _random_points(200, 5), [(i, lat, lon) for i, lat, lon in _random_points(60, 6)]
+    p_df = spark.createDataFrame(pts, "pid long, lat double, long double")
+    s_df = spark.createDataFrame(sites, "site_id long, lat double, long double")
+    got = sorted((r["pid"], r["site_id"]) for r in pairs_within(p_df, s_df, 100.0).collect())
+    want = sorted((p, s) for p, lat, lon in pts for s, s_lat, s_lon in sites if haversine_m_py(lat, lon, s_lat, s_lon) <= 100.0)
+    assert got == want and want
+
+
+def test_first_search_is_narrower_where_sites_are_dense(spark):
+    def grid(step):
+        places = "id AS site_id, 55 + id % 40 * {0} AS lat, 37 + id div 40 * {0} AS long".format(step)
+        return spark.range(1600).selectExpr(*places.split(", "))
+
+    dense, sparse = searched_first(grid(0.0005)), searched_first(grid(0.05))
+    assert dense <= 200 and sparse >= 3_200
+
+
 def test_unbounded_nearest_equals_brute_force(spark):
     pts = _random_points(150, 3, spread=0.5) + [(999, -33.9, 151.2)]  # one point on another continent
     sites = [(i, lat, lon) for i, lat, lon in _random_points(8, 4, spread=0.05)]
