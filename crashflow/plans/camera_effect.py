@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashflow.operators.proximity import sites_within
+from crashflow.operators.proximity import pairs_within
 from crashflow.operators.publish import RunStore
 from crashflow.plans.accidents import time_field
 from crashflow.plans.sites import RADIUS_M, accident_positions, site_positions
@@ -72,7 +72,7 @@ def camera_effect_adjusted(store: RunStore, feed: DataFrame, sites: DataFrame, h
     """
     positioned = site_positions(sites).select("site_id", "lat", "long").join(site_roles(history), "site_id").checkpoint()
     acc = accident_positions(feed, t=time_field()).where(F.col("t").isNotNull())
-    near = sites_within(acc, positioned, radius_m, ordered=False).select(F.year("t").alias("year"), F.explode("near.site_id").alias("site_id"))
+    near = pairs_within(acc, positioned.select("site_id", "lat", "long"), radius_m).select(F.year("t").alias("year"), "site_id")
     counts = near.groupBy("site_id", "year").agg(F.count("*").alias("n")).join(positioned.select("site_id", "start_year"), "site_id").checkpoint()
 
     compared = positioned.where(F.col("start_year").isNull())
